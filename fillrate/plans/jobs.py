@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillrate.operators import intervals, periods, reports, runs
+from fillrate.operators import intervals, periods, quality, reports, runs
 from fillrate.sources.store import job_store
 from fillrate.sources.tables import load_tables, read_table
 
@@ -170,3 +170,71 @@ def materialize_report_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     alloc = keep("run_period_allocations", intervals.allocate_runs(details, cal))
     keep("bath_period_totals", reports.bath_period_totals(reports.weight_runs(alloc)))
     return spark.createDataFrame(counts, "stage string, rows_written bigint")
+
+
+# ---------------------------------------------------------------- data quality
+
+def inverted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.inverted_runs(read_table(spark, data_dir, "bench_runs"))
+
+
+def open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.open_runs(read_table(spark, data_dir, "bench_runs"))
+
+
+def duplicate_run_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_run_headers(read_table(spark, data_dir, "bench_runs"))
+
+
+def headers_without_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return quality.headers_without_tags(t.runs, t.tags)
+
+
+def tags_without_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return quality.tags_without_header(t.runs, t.tags)
+
+
+def mixed_fixture_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.mixed_fixture_runs(read_table(spark, data_dir, "run_tags"))
+
+
+def over_capacity_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return quality.over_capacity_runs(t.tags, t.capacity)
+
+
+def unmatched_capacity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return quality.unmatched_capacity_tags(t.tags, t.capacity)
+
+
+def duplicate_capacity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_capacity_keys(read_table(spark, data_dir, "bath_capacity"))
+
+
+def period_label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.period_label_collisions(read_table(spark, data_dir, "report_timeline"))
+
+
+def zero_length_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.zero_length_periods(read_table(spark, data_dir, "report_timeline"))
+
+
+def open_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.open_periods(read_table(spark, data_dir, "report_timeline"))
+
+
+def repeated_tag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_tag_rows(read_table(spark, data_dir, "run_tags"))
+
+
+def runs_outside_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return quality.runs_outside_calendar(t.runs, t.timeline)
+
+
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return quality.data_quality_summary(t.runs, t.tags, t.capacity, t.timeline)

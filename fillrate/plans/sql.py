@@ -43,7 +43,8 @@ labelled AS (
 ),
 periods AS (
   SELECT period_id, period_start,
-         lead(period_start) OVER (PARTITION BY period_type ORDER BY period_start) AS period_end,
+         lead(period_start) OVER (PARTITION BY period_type ORDER BY period_start NULLS LAST, period_year NULLS LAST,
+                                  period_interval NULLS LAST, period_name NULLS LAST) AS period_end,
          period_type, period_year, period_interval, period_name
   FROM labelled
 ),
@@ -180,3 +181,101 @@ SELECT g.period_id, g.period_start, g.period_type, g.period_year, g.period_inter
        COALESCE(a.productivity, 0.0) AS productivity
 FROM grid g JOIN active a
   ON g.period_id = a.period_id AND g.equipment_id = a.equipment_id AND g.bath_no = a.bath_no"""
+
+# ---------------------------------------------------------------- data quality
+
+INVERTED_RUNS_SQL = """
+SELECT *, equipment_id || ' | ' || CAST(bath_no AS VARCHAR) || ' | ' || CAST(run_number AS VARCHAR) AS run_id,
+       date_diff('minute', stop_time, start_time)::BIGINT AS minutes_inverted
+FROM bench_runs WHERE stop_time < start_time"""
+
+OPEN_RUNS_SQL = """
+SELECT *, CASE WHEN start_time IS NULL AND stop_time IS NULL THEN 'both'
+               WHEN start_time IS NULL THEN 'start' ELSE 'stop' END AS missing
+FROM bench_runs WHERE start_time IS NULL OR stop_time IS NULL"""
+
+DUPLICATE_RUN_HEADERS_SQL = """
+WITH keyed AS (
+  SELECT * FROM bench_runs
+  WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
+), distinct_rows AS (SELECT DISTINCT * FROM keyed)
+SELECT k.equipment_id, k.bath_no, k.run_number, k.headers,
+       k.headers - d.n AS exact_copies, k.statuses
+FROM (SELECT equipment_id, bath_no, run_number, COUNT(*) AS headers, COUNT(DISTINCT status) AS statuses
+      FROM keyed GROUP BY ALL) k
+JOIN (SELECT equipment_id, bath_no, run_number, COUNT(*) AS n FROM distinct_rows GROUP BY ALL) d
+  USING (equipment_id, bath_no, run_number)
+WHERE k.headers >= 2"""
+
+HEADERS_WITHOUT_TAGS_SQL = """
+SELECT equipment_id, bath_no, run_number, COUNT(*) AS headers
+FROM bench_runs r
+WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM run_tags t WHERE t.equipment_id = r.equipment_id
+                  AND t.bath_no = r.bath_no AND t.run_number = r.run_number)
+GROUP BY equipment_id, bath_no, run_number"""
+
+TAGS_WITHOUT_HEADER_SQL = """
+SELECT equipment_id, bath_no, run_number, COUNT(*) AS tags, SUM(COALESCE(wo_quantity, 0))::BIGINT AS quantity
+FROM run_tags t
+WHERE NOT EXISTS (SELECT 1 FROM bench_runs r WHERE t.equipment_id = r.equipment_id
+                  AND t.bath_no = r.bath_no AND t.run_number = r.run_number)
+GROUP BY equipment_id, bath_no, run_number"""
+
+MIXED_FIXTURE_RUNS_SQL = """
+SELECT equipment_id, bath_no, run_number, COUNT(DISTINCT fixture_type) AS fixture_types, COUNT(*) AS tags
+FROM run_tags GROUP BY equipment_id, bath_no, run_number HAVING COUNT(DISTINCT fixture_type) >= 2"""
+
+OVER_CAPACITY_RUNS_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + """
+SELECT equipment_id, bath_no, run_number, quantity, capacity, productivity FROM prod WHERE productivity > 1"""
+
+UNMATCHED_CAPACITY_TAGS_SQL = """
+WITH combos AS (
+  SELECT fixture_type, product_size, COUNT(*) AS tags,
+         COUNT(DISTINCT (equipment_id, bath_no, run_number)) AS runs
+  FROM run_tags GROUP BY fixture_type, product_size
+)
+SELECT * FROM combos c
+WHERE NOT EXISTS (SELECT 1 FROM bath_capacity b
+                  WHERE b.fixture_type = c.fixture_type AND b.product_size = c.product_size)"""
+
+DUPLICATE_CAPACITY_KEYS_SQL = """
+SELECT product_size, fixture_type, COUNT(*) AS entries, MIN(bath_capacity) AS min_capacity,
+       MAX(bath_capacity) AS max_capacity
+FROM bath_capacity WHERE product_size IS NOT NULL AND fixture_type IS NOT NULL
+GROUP BY product_size, fixture_type HAVING COUNT(*) >= 2"""
+
+PERIOD_LABEL_COLLISIONS_SQL = "WITH" + _PERIODS_CTE + """
+SELECT period_id, COUNT(*) AS rows, MIN(period_start) AS first_start, MAX(period_start) AS last_start
+FROM labelled WHERE period_id IS NOT NULL GROUP BY period_id HAVING COUNT(*) >= 2"""
+
+ZERO_LENGTH_PERIODS_SQL = "WITH" + _PERIODS_CTE + """
+SELECT * FROM rp WHERE period_end IS NOT NULL AND period_minutes = 0"""
+
+OPEN_PERIODS_SQL = "WITH" + _PERIODS_CTE + "\nSELECT * FROM rp WHERE period_end IS NULL"
+
+REPEATED_TAG_ROWS_SQL = """
+SELECT uid, equipment_id, bath_no, run_number, nth_tag, wo, leach_depth, fixture_type, wo_item,
+       wo_quantity, wo_releach, product_size, COUNT(*) AS copies
+FROM run_tags GROUP BY ALL HAVING COUNT(*) >= 2"""
+
+RUNS_OUTSIDE_CALENDAR_SQL = "WITH" + _PERIODS_CTE + """
+SELECT * FROM bench_runs r
+WHERE r.stop_time >= r.start_time
+  AND NOT EXISTS (SELECT 1 FROM rp WHERE rp.period_end IS NOT NULL
+                  AND r.start_time <= rp.period_end AND r.stop_time >= rp.period_start)"""
+
+_CHECK_SQL = {
+    "inverted_runs": INVERTED_RUNS_SQL, "open_runs": OPEN_RUNS_SQL,
+    "duplicate_run_headers": DUPLICATE_RUN_HEADERS_SQL, "headers_without_tags": HEADERS_WITHOUT_TAGS_SQL,
+    "tags_without_header": TAGS_WITHOUT_HEADER_SQL, "mixed_fixture_runs": MIXED_FIXTURE_RUNS_SQL,
+    "over_capacity_runs": OVER_CAPACITY_RUNS_SQL, "unmatched_capacity_tags": UNMATCHED_CAPACITY_TAGS_SQL,
+    "duplicate_capacity_keys": DUPLICATE_CAPACITY_KEYS_SQL,
+    "period_label_collisions": PERIOD_LABEL_COLLISIONS_SQL,
+    "zero_length_periods": ZERO_LENGTH_PERIODS_SQL, "open_periods": OPEN_PERIODS_SQL,
+    "repeated_tag_rows": REPEATED_TAG_ROWS_SQL, "runs_outside_calendar": RUNS_OUTSIDE_CALENDAR_SQL,
+}
+
+DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, (SELECT COUNT(*) FROM ({q.strip()})) AS findings"
+    for name, q in _CHECK_SQL.items())

@@ -1,5 +1,7 @@
 """Each batch job equals its reference SQL over the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from fillrate.plans import jobs, sql
@@ -14,12 +16,20 @@ CHECKED = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+# Jobs that divide by period length; the odd tables hold zero-minute periods
+# that runs touch, so there these jobs must fail rather than return values.
+WEIGHTED = {"weighted_allocations", "bath_period_totals", "attach_periods",
+            "bath_productivity_report", "dense_productivity_report", "dense_report_as_written"}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_sql(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_job_matches_sql(spark, data_root, folder, name):
+    d = os.path.join(data_root, folder)
+    con = duck(d)
+    if folder == "odd" and name in WEIGHTED:
+        with pytest.raises(Exception, match="zero-minute reporting period"):
+            getattr(jobs, name)(spark, d).collect()
+        return
+    df = getattr(jobs, name)(spark, d)
     assert_same_rows(df, con, getattr(sql, name.upper() + "_SQL"))
