@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillrate.operators import intervals, periods, quality, reports, runs
-from fillrate.sources.store import job_store
+from fillrate.operators import analytics, intervals, periods, quality, reports, runs
+from fillrate.sources.store import job_store, shared_root
 from fillrate.sources.tables import load_tables, read_table
 
 
@@ -238,3 +238,91 @@ def runs_outside_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return quality.data_quality_summary(t.runs, t.tags, t.capacity, t.timeline)
+
+
+# ---------------------------------------------------------------- analyses
+
+def _totals(spark: SparkSession, data_dir: str):
+    t = load_tables(spark, data_dir)
+    return t, reports.bath_totals_from(t.runs, t.tags, t.timeline, t.capacity)
+
+
+def run_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.run_duration_stats(read_table(spark, data_dir, "bench_runs"))
+
+
+def approx_run_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_run_minutes_quantiles(read_table(spark, data_dir, "bench_runs"))
+
+
+def run_length_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.run_length_outliers(read_table(spark, data_dir, "bench_runs"))
+
+
+def productivity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return analytics.productivity_histogram(t.tags, t.capacity)
+
+
+def approx_distinct_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_distinct_work_orders(read_table(spark, data_dir, "run_tags"))
+
+
+def wo_item_volume_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.wo_item_volume_top(read_table(spark, data_dir, "run_tags"))
+
+
+def approx_period_productivity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, totals = _totals(spark, data_dir)
+    return analytics.approx_period_productivity_quantiles(totals)
+
+
+def bench_period_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, totals = _totals(spark, data_dir)
+    return analytics.bench_period_productivity(totals, t.runs)
+
+
+def top_baths_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, totals = _totals(spark, data_dir)
+    return analytics.top_baths_per_period(totals)
+
+
+def idle_bath_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, totals = _totals(spark, data_dir)
+    return analytics.idle_bath_periods(totals, t.runs, t.timeline)
+
+
+def weekly_productivity_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, totals = _totals(spark, data_dir)
+    return analytics.weekly_productivity_change(totals, t.timeline)
+
+
+def weekly_productivity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, totals = _totals(spark, data_dir)
+    # The weekly series feeds both the backtest and the forecast; keep the
+    # totals as a stored stage so they are computed once.
+    totals = job_store(spark, "forecast", data_dir).replace("bath_period_totals", totals)
+    return analytics.weekly_productivity_forecast(totals, t.timeline)
+
+
+def shift_name_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, totals = _totals(spark, data_dir)
+    return analytics.shift_name_comparison(totals, t.timeline)
+
+
+def run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.run_gaps(read_table(spark, data_dir, "bench_runs"))
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.overlapping_runs(read_table(spark, data_dir, "bench_runs"))
+
+
+def bath_occupancy_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return analytics.bath_occupancy_minutes(t.runs, t.timeline)
+
+
+def work_order_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_root(spark)
+    return analytics.work_order_lineage(read_table(spark, data_dir, "run_tags"))

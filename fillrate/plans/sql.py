@@ -279,3 +279,185 @@ _CHECK_SQL = {
 DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS check_name, (SELECT COUNT(*) FROM ({q.strip()})) AS findings"
     for name, q in _CHECK_SQL.items())
+
+# ---------------------------------------------------------------- analyses
+
+RUN_PRODUCTIVITY_BY_TAG_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + """
+SELECT equipment_id, bath_no, run_number, SUM(COALESCE(wo_quantity, 0))::BIGINT AS quantity,
+       SUM(CAST(floor(CASE WHEN COALESCE(bath_capacity, 0) <> 0
+                           THEN COALESCE(wo_quantity, 0)::DOUBLE / bath_capacity::DOUBLE ELSE 0.0 END
+                      * 1e12 + 0.5) AS BIGINT))::DOUBLE / 1e12 AS productivity
+FROM cap_pairs GROUP BY equipment_id, bath_no, run_number"""
+
+_BY_TAG_CORE = _CORE.replace(
+    "  FROM prod p JOIN bench_runs r", "  FROM prod_by_tag p JOIN bench_runs r").replace(
+    _RUN_PRODUCTIVITY_CTE,
+    _RUN_PRODUCTIVITY_CTE + """,
+prod_by_tag AS (
+  SELECT equipment_id || ' | ' || CAST(bath_no AS VARCHAR) || ' | ' || CAST(run_number AS VARCHAR) AS run_id,
+         equipment_id, bath_no, run_number, SUM(COALESCE(wo_quantity, 0))::BIGINT AS quantity,
+         SUM(CAST(floor(CASE WHEN COALESCE(bath_capacity, 0) <> 0
+                             THEN COALESCE(wo_quantity, 0)::DOUBLE / bath_capacity::DOUBLE ELSE 0.0 END
+                        * 1e12 + 0.5) AS BIGINT))::DOUBLE / 1e12 AS productivity
+  FROM cap_pairs GROUP BY equipment_id, bath_no, run_number
+)""")
+
+PRODUCTIVITY_BY_TAG_REPORT_SQL = _BY_TAG_CORE + """
+SELECT rp.period_id, rp.period_start, rp.period_end, rp.period_minutes, rp.period_type, rp.period_year,
+       rp.period_interval, rp.period_name, b.equipment_id, b.bath_no, b.quantity, b.productivity
+FROM rp JOIN bath_totals b ON rp.period_id = b.period_id"""
+
+MATERIALIZE_REPORT_STAGES_SQL = _CORE + """
+SELECT 'run_productivity' AS stage, (SELECT COUNT(*) FROM prod) AS rows_written
+UNION ALL SELECT 'run_details', (SELECT COUNT(*) FROM details)
+UNION ALL SELECT 'reporting_periods', (SELECT COUNT(*) FROM rp)
+UNION ALL SELECT 'run_period_allocations', (SELECT COUNT(*) FROM allocations)
+UNION ALL SELECT 'bath_period_totals', (SELECT COUNT(*) FROM bath_totals)"""
+
+_DURATIONS_CTE = """
+durations AS (
+  SELECT *, date_diff('minute', start_time, stop_time)::BIGINT AS run_minutes FROM bench_runs
+  WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND stop_time >= start_time
+)"""
+
+RUN_DURATION_STATS_SQL = "WITH" + _DURATIONS_CTE + """
+SELECT equipment_id, bath_no, COUNT(*) AS runs, SUM(run_minutes)::BIGINT AS total_minutes,
+       MIN(run_minutes) AS min_minutes, MAX(run_minutes) AS max_minutes,
+       SUM(run_minutes)::DOUBLE / COUNT(*) AS mean_minutes
+FROM durations GROUP BY equipment_id, bath_no"""
+
+PRODUCTIVITY_HISTOGRAM_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + """,
+fractions AS (
+  SELECT equipment_id, capacity,
+         CASE WHEN capacity < 0 THEN -10 * quantity ELSE 10 * quantity END AS num, abs(capacity) AS den
+  FROM totals WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
+), buckets AS (
+  SELECT equipment_id,
+         CASE WHEN capacity = 0 THEN 0 ELSE (num - ((num % den) + den) % den) // den END AS k
+  FROM fractions
+)
+SELECT equipment_id, k / 10.0 AS bucket, COUNT(*) AS runs FROM buckets GROUP BY equipment_id, k"""
+
+WO_ITEM_VOLUME_TOP_SQL = """
+WITH items AS (
+  SELECT wo_item, SUM(COALESCE(wo_quantity, 0))::BIGINT AS quantity, COUNT(*) AS tags,
+         COUNT(DISTINCT (equipment_id, bath_no, run_number)) AS runs
+  FROM run_tags GROUP BY wo_item
+)
+SELECT CAST(row_number() OVER (ORDER BY quantity DESC, wo_item ASC NULLS LAST) AS INTEGER) AS rank,
+       wo_item, quantity, tags, runs
+FROM items ORDER BY quantity DESC, wo_item ASC NULLS LAST LIMIT 20"""
+
+BENCH_PERIOD_PRODUCTIVITY_SQL = _CORE + """,
+bench_baths AS (
+  SELECT equipment_id, COUNT(DISTINCT bath_no) AS baths FROM bench_runs
+  WHERE bath_no IS NOT NULL GROUP BY equipment_id
+), per_bench AS (
+  SELECT period_id, equipment_id, SUM(quantity)::BIGINT AS quantity, COUNT(*) AS active_baths,
+         SUM(CAST(floor(productivity * 1e12 + 0.5) AS BIGINT))::DOUBLE / 1e12 AS total
+  FROM bath_totals WHERE period_id IS NOT NULL GROUP BY period_id, equipment_id
+)
+SELECT p.period_id, p.equipment_id, p.quantity, p.active_baths, COALESCE(b.baths, 0) AS baths,
+       CASE WHEN b.baths > 0 THEN p.total / b.baths END AS productivity
+FROM per_bench p LEFT JOIN bench_baths b USING (equipment_id)"""
+
+TOP_BATHS_PER_PERIOD_SQL = _CORE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY period_id ORDER BY productivity DESC,
+                               equipment_id ASC NULLS LAST, bath_no ASC NULLS LAST) AS rank
+  FROM bath_totals WHERE period_id IS NOT NULL
+)
+SELECT period_id, CAST(rank AS INTEGER) AS rank, equipment_id, bath_no, quantity, productivity
+FROM ranked WHERE rank <= 10"""
+
+IDLE_BATH_PERIODS_SQL = _CORE + """,
+baths AS (SELECT DISTINCT equipment_id, bath_no FROM bench_runs WHERE bath_no IS NOT NULL)
+SELECT rp.period_id, rp.period_type, rp.period_start, b.equipment_id, b.bath_no
+FROM rp, baths b
+WHERE rp.period_end IS NOT NULL AND rp.period_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM bath_totals t WHERE t.period_id = rp.period_id
+                  AND t.equipment_id = b.equipment_id AND t.bath_no = b.bath_no)"""
+
+_WEEKLY_CTE = """,
+weeks AS (SELECT period_start, period_id FROM rp WHERE period_type = 'Weekly' AND period_end IS NOT NULL),
+week_baths AS (
+  SELECT DISTINCT t.equipment_id, t.bath_no FROM bath_totals t
+  WHERE t.period_id IN (SELECT period_id FROM weeks)
+),
+series AS (
+  SELECT w.period_start, w.period_id, b.equipment_id, b.bath_no, COALESCE(t.productivity, 0.0) AS productivity
+  FROM weeks w CROSS JOIN week_baths b
+  LEFT JOIN bath_totals t ON t.period_id = w.period_id AND t.equipment_id = b.equipment_id
+                         AND t.bath_no = b.bath_no
+)"""
+
+WEEKLY_PRODUCTIVITY_CHANGE_SQL = _CORE + _WEEKLY_CTE + """
+SELECT period_start, period_id, equipment_id, bath_no, productivity,
+       lag(productivity) OVER (PARTITION BY equipment_id, bath_no ORDER BY period_start) AS previous,
+       productivity - lag(productivity) OVER (PARTITION BY equipment_id, bath_no ORDER BY period_start) AS change
+FROM series"""
+
+SHIFT_NAME_COMPARISON_SQL = _CORE + """,
+shifts AS (SELECT period_id, trim(period_name) AS shift_name FROM rp
+           WHERE period_type = 'Shiftly' AND period_end IS NOT NULL),
+per_name AS (SELECT shift_name, COUNT(*) AS shifts FROM shifts GROUP BY shift_name),
+active AS (
+  SELECT t.equipment_id, t.bath_no, s.shift_name, COUNT(*) AS active_shifts,
+         SUM(CAST(floor(t.productivity * 1e12 + 0.5) AS BIGINT))::DOUBLE / 1e12 AS total
+  FROM bath_totals t JOIN shifts s ON t.period_id = s.period_id
+  GROUP BY t.equipment_id, t.bath_no, s.shift_name
+)
+SELECT a.equipment_id, a.bath_no, a.shift_name, a.active_shifts, p.shifts, a.total / p.shifts AS mean_productivity
+FROM active a JOIN per_name p ON a.shift_name IS NOT DISTINCT FROM p.shift_name"""
+
+_SPANS_CTE = """
+spans AS (
+  SELECT equipment_id, bath_no, run_number, MIN(start_time) AS start_time, MAX(stop_time) AS stop_time
+  FROM bench_runs
+  WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
+    AND stop_time >= start_time
+  GROUP BY equipment_id, bath_no, run_number
+)"""
+
+RUN_GAPS_SQL = "WITH" + _SPANS_CTE + """,
+ordered AS (
+  SELECT *, lead(run_number) OVER w AS next_run_number, lead(start_time) OVER w AS next_start
+  FROM spans WINDOW w AS (PARTITION BY equipment_id, bath_no ORDER BY start_time, run_number)
+)
+SELECT equipment_id, bath_no, run_number, next_run_number,
+       (epoch_us(next_start) - epoch_us(stop_time))::DOUBLE / 1e6 AS gap_seconds
+FROM ordered WHERE next_run_number IS NOT NULL"""
+
+OVERLAPPING_RUNS_SQL = "WITH" + _SPANS_CTE + """
+SELECT a.equipment_id, a.bath_no, a.run_number AS run_number_a, b.run_number AS run_number_b,
+       (epoch_us(least(a.stop_time, b.stop_time)) - epoch_us(greatest(a.start_time, b.start_time)))::DOUBLE / 1e6
+         AS overlap_seconds
+FROM spans a JOIN spans b ON a.equipment_id = b.equipment_id AND a.bath_no = b.bath_no
+  AND a.run_number < b.run_number
+  AND greatest(a.start_time, b.start_time) < least(a.stop_time, b.stop_time)"""
+
+BATH_OCCUPANCY_MINUTES_SQL = "WITH" + _PERIODS_CTE + """,
+closed AS (SELECT DISTINCT period_type, period_start, period_end FROM rp WHERE period_end IS NOT NULL),
+runs AS (
+  SELECT * FROM bench_runs
+  WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
+    AND stop_time >= start_time
+),
+pieces AS (
+  SELECT c.period_type, c.period_start, c.period_end, r.equipment_id, r.bath_no,
+         greatest(epoch_us(r.start_time), epoch_us(c.period_start)) AS cs,
+         least(epoch_us(r.stop_time), epoch_us(c.period_end)) AS ce
+  FROM closed c JOIN runs r ON r.start_time <= c.period_end AND r.stop_time >= c.period_start
+),
+swept AS (
+  SELECT *, max(ce) OVER (PARTITION BY period_type, period_start, period_end, equipment_id, bath_no
+                          ORDER BY cs, ce ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM pieces
+)
+SELECT period_type, period_start, period_end, equipment_id, bath_no,
+       SUM(greatest(ce - greatest(cs, COALESCE(reach, cs)), 0))::DOUBLE / 1e6 AS busy_seconds,
+       (epoch_us(period_end) - epoch_us(period_start))::DOUBLE / 1e6 AS period_seconds,
+       CASE WHEN epoch_us(period_end) <> epoch_us(period_start)
+            THEN SUM(greatest(ce - greatest(cs, COALESCE(reach, cs)), 0))::DOUBLE
+                 / (epoch_us(period_end) - epoch_us(period_start))::DOUBLE END AS occupancy
+FROM swept GROUP BY period_type, period_start, period_end, equipment_id, bath_no"""
