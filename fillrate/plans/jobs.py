@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillrate.operators import analytics, intervals, periods, quality, reports, runs
+from fillrate.plans import ingest, refresh
+from fillrate.sources import extracts
 from fillrate.sources.store import job_store, shared_root
 from fillrate.sources.tables import load_tables, read_table
 
@@ -153,23 +155,12 @@ def dense_report_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_report_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five report stages, each replacing its previous version,
-    building each stage from the stored stage before it."""
+    """Write the five report stages, each replacing its previous version and
+    built from the stored stage before it; returns rows written per stage."""
     t = load_tables(spark, data_dir)
     store = job_store(spark, "stages", data_dir)
-    counts = []
-
-    def keep(name, df):
-        stored = store.replace(name, df)
-        counts.append((name, store.log(name)[-1].rows))
-        return stored
-
-    productivity = keep("run_productivity", runs.run_productivity(t.tags, t.capacity))
-    details = keep("run_details", runs.run_details(productivity, t.runs))
-    cal = keep("reporting_periods", periods.reporting_periods(t.timeline))
-    alloc = keep("run_period_allocations", intervals.allocate_runs(details, cal))
-    keep("bath_period_totals", reports.bath_period_totals(reports.weight_runs(alloc)))
-    return spark.createDataFrame(counts, "stage string, rows_written bigint")
+    refresh.rebuild_stages(store, t.runs, t.tags, t.timeline, t.capacity)
+    return spark.createDataFrame(refresh.stage_counts(store), "stage string, rows_written bigint")
 
 
 # ---------------------------------------------------------------- data quality
@@ -326,3 +317,39 @@ def bath_occupancy_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def work_order_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_root(spark)
     return analytics.work_order_lineage(read_table(spark, data_dir, "run_tags"))
+
+
+# ---------------------------------------------------------------- extracts
+
+def _ingest(spark: SparkSession, data_dir: str, job: str, kinds: tuple[str, ...]):
+    store = job_store(spark, job, data_dir)
+    ingest.ingest_extracts(store, read_table(spark, data_dir, "extract_lines"), kinds)
+    return store
+
+
+def ingest_run_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.loaded_table(_ingest(spark, data_dir, "ingest_runs", ("runs",)), "runs")
+
+
+def ingest_tag_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.loaded_table(_ingest(spark, data_dir, "ingest_tags", ("tags",)), "tags")
+
+
+def ingest_timeline_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.loaded_table(_ingest(spark, data_dir, "ingest_timeline", ("timeline",)), "timeline")
+
+
+def ingest_all_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.file_ledger(_ingest(spark, data_dir, "ingest_all", ("runs", "tags", "timeline")))
+
+
+def rejected_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extracts.rejected_extract_lines(read_table(spark, data_dir, "extract_lines"))
+
+
+def report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled refresh: append new run and tag extracts, rebuild the report."""
+    t = load_tables(spark, data_dir)
+    store = job_store(spark, "refresh", data_dir)
+    return refresh.refresh_report(store, read_table(spark, data_dir, "extract_lines"),
+                                  t.runs, t.tags, t.timeline, t.capacity)

@@ -1,10 +1,13 @@
 """Job outputs kept as immutable Parquet versions plus an append-only log.
 
-A stage table is *replaced* by writing a new version folder and then
-appending one commit row to ``<table>/_log``; readers only see committed
-versions.  A job that dies mid-write leaves an uncommitted folder that no
-reader sees, so a rerun is safe and nothing is ever deleted.  Appends carry
-a batch id; a batch committed twice (a replayed micro-batch) is read once.
+Each write puts a table's rows in a new version folder; the write becomes
+visible only when a commit row is appended to the store's shared log
+``<root>/_log``.  One commit may cover several tables, so a batch's loaded
+rows, quarantined lines and file ledger appear together or not at all.  A
+job that dies mid-write leaves uncommitted folders that no reader sees, so
+a rerun is safe and nothing is ever deleted.  ``replace`` supersedes a
+table's earlier versions; ``append`` adds a batch, and a batch id committed
+before is skipped, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _LOG_SCHEMA = T.StructType([
+    T.StructField("commit", T.StringType()),
+    T.StructField("table", T.StringType()),
     T.StructField("version", T.StringType()),
     T.StructField("mode", T.StringType()),
     T.StructField("batch", T.StringType()),
@@ -47,12 +52,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def _new_version() -> str:
+def _new_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 class TableStore:
-    """Named tables under one root folder."""
+    """Named tables under one root folder with one commit log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -61,54 +66,63 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commit(self, name: str, version: str, mode: str, batch: str | None,
-                rows: int, schema: T.StructType) -> None:
-        row = [(version, mode, batch, rows, schema.json())]
-        (self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.path(name)}/_log"))
-
-    def log(self, name: str) -> list:
-        """Commit rows of ``name`` in commit order (empty if never written)."""
+    def log(self) -> list:
+        """All commit rows, oldest first (empty if nothing was committed)."""
         try:
-            df = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path(name)}/_log")
-            rows = df.collect()
-        except Exception as err:  # the log folder does not exist yet
+            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
+        except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return sorted(rows, key=lambda r: r.version)
+        return sorted(rows, key=lambda r: (r.commit, r.table))
+
+    def table_log(self, name: str) -> list:
+        return [r for r in self.log() if r.table == name]
+
+    def batches(self, name: str) -> set:
+        return {r.batch for r in self.table_log(name) if r.mode == "append"}
 
-    def _write(self, name: str, df: DataFrame, mode: str, batch: str | None) -> str:
-        version = _new_version()
-        target = f"{self.path(name)}/{version}"
-        df.write.mode("errorifexists").parquet(target)
-        rows = self.spark.read.parquet(target).count()
-        self._commit(name, version, mode, batch, rows, df.schema)
-        return version
+    def exists(self, name: str) -> bool:
+        return bool(self.table_log(name))
+
+    def commit(self, writes: dict, mode: str, batch: str | None = None) -> bool:
+        """Write several tables and make them visible in one commit.
+
+        ``writes`` maps table names to DataFrames.  For ``mode='append'`` a
+        batch already committed is skipped and False is returned.
+        """
+        if mode == "append" and batch is not None and any(
+                r.batch == batch and r.mode == "append" for r in self.log()):
+            return False
+        commit = _new_id()
+        rows = []
+        for name, df in writes.items():
+            version = _new_id()
+            target = f"{self.path(name)}/{version}"
+            df.write.mode("errorifexists").parquet(target)
+            n = self.spark.read.parquet(target).count()
+            rows.append((commit, name, version, mode, batch, n, df.schema.json()))
+        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_log"))
+        return True
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the new content of ``name`` and return it read back."""
-        self._write(name, df, "replace", None)
+        self.commit({name: df}, "replace")
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, batch: str) -> bool:
-        """Add ``df`` to ``name`` as batch ``batch``; a committed batch is
-        skipped, so replaying it changes nothing.  Returns True if written."""
-        if batch in self.batches(name):
-            return False
-        self._write(name, df, "append", batch)
-        return True
+        """Add ``df`` to ``name`` as batch ``batch`` (skipped if committed)."""
+        return self.commit({name: df}, "append", batch)
 
-    def batches(self, name: str) -> set:
-        return {r.batch for r in self.log(name) if r.mode == "append"}
-
-    def exists(self, name: str) -> bool:
-        return bool(self.log(name))
+    def rows_written(self, name: str) -> int:
+        """Rows of the last committed write of ``name``."""
+        return self.table_log(name)[-1].rows
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Committed content of ``name``: the last replacement plus the
         batches appended after it, each batch once."""
-        log = self.log(name)
+        log = self.table_log(name)
         last_replace = max((i for i, r in enumerate(log) if r.mode == "replace"), default=-1)
         seen, paths = set(), []
         for i, r in enumerate(log):
@@ -134,6 +148,6 @@ def job_store(spark: SparkSession, job: str, source: str) -> TableStore:
     Outputs live under the shared root, in a folder named after the job and
     the input, so jobs over different inputs never see each other's tables.
     """
-    tag = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(source) if "://" not in source else source).hex[:12]
+    name = source if "://" in source else os.path.abspath(source)
+    tag = uuid.uuid5(uuid.NAMESPACE_URL, name).hex[:12]
     return TableStore(spark, f"{shared_root(spark)}/fillrate/{job}/{tag}")
-
