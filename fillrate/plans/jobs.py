@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillrate.operators import analytics, intervals, periods, quality, reports, runs
+from fillrate.operators import analytics, headers, intervals, periods, quality, reports, runs
 from fillrate.plans import ingest, refresh
 from fillrate.sources import extracts
 from fillrate.sources.store import job_store, shared_root
@@ -353,3 +353,14 @@ def report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = job_store(spark, "refresh", data_dir)
     return refresh.refresh_report(store, read_table(spark, data_dir, "extract_lines"),
                                   t.runs, t.tags, t.timeline, t.capacity)
+
+
+# ---------------------------------------------------------------- current state
+
+def merge_run_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the header table into the current-state run table (latest
+    extract wins); loading the same table again changes nothing."""
+    store = job_store(spark, "current_headers", data_dir)
+    store.append("header_partials", headers.header_partials(read_table(spark, data_dir, "bench_runs")),
+                 batch="bench_runs")
+    return headers.merge_header_partials(store.read("header_partials"))

@@ -461,3 +461,27 @@ SELECT period_type, period_start, period_end, equipment_id, bath_no,
             THEN SUM(greatest(ce - greatest(cs, COALESCE(reach, cs)), 0))::DOUBLE
                  / (epoch_us(period_end) - epoch_us(period_start))::DOUBLE END AS occupancy
 FROM swept GROUP BY period_type, period_start, period_end, equipment_id, bath_no"""
+
+# ---------------------------------------------------------------- current state
+
+MERGE_RUN_HEADERS_SQL = """
+WITH keyed AS (
+  SELECT * FROM bench_runs
+  WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY equipment_id, bath_no, run_number
+             ORDER BY extracted_at DESC NULLS LAST, (status = 'Completed') DESC NULLS LAST,
+                      stop_time DESC NULLS LAST, start_time DESC NULLS LAST, status DESC NULLS LAST) AS rn,
+         COUNT(*) OVER (PARTITION BY equipment_id, bath_no, run_number) AS versions
+  FROM keyed
+)
+SELECT equipment_id, bath_no, run_number, start_time, stop_time, status, extracted_at, versions
+FROM ranked WHERE rn = 1"""
+
+STREAMING_RUN_HEADER_MERGE_SQL = MERGE_RUN_HEADERS_SQL
+
+STREAMING_RUN_PRODUCTIVITY_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + """
+SELECT equipment_id, bath_no, run_number, quantity, productivity FROM prod"""
+
+STREAMING_BATH_REPORT_SQL = BATH_PRODUCTIVITY_REPORT_SQL
+INCREMENTAL_REPORT_UPDATE_SQL = BATH_PRODUCTIVITY_REPORT_SQL

@@ -79,6 +79,10 @@ class TableStore:
     def table_log(self, name: str) -> list:
         return [r for r in self.log() if r.table == name]
 
+    def committed_batches(self) -> set:
+        """Batch ids of every commit that carried one."""
+        return {r.batch for r in self.log() if r.batch is not None}
+
     def batches(self, name: str) -> set:
         return {r.batch for r in self.table_log(name) if r.mode == "append"}
 
@@ -88,11 +92,10 @@ class TableStore:
     def commit(self, writes: dict, mode: str, batch: str | None = None) -> bool:
         """Write several tables and make them visible in one commit.
 
-        ``writes`` maps table names to DataFrames.  For ``mode='append'`` a
-        batch already committed is skipped and False is returned.
+        ``writes`` maps table names to DataFrames.  A ``batch`` id that was
+        committed before is skipped and False is returned.
         """
-        if mode == "append" and batch is not None and any(
-                r.batch == batch and r.mode == "append" for r in self.log()):
+        if batch is not None and batch in self.committed_batches():
             return False
         commit = _new_id()
         rows = []
