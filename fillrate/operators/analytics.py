@@ -358,7 +358,7 @@ def bath_occupancy_minutes(runs: DataFrame, timeline: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ work-order lineage
 
-def work_order_lineage(tags: DataFrame, checkpoint=None, max_rounds: int = 64) -> DataFrame:
+def work_order_lineage(tags: DataFrame, materialize=None, max_rounds: int = 64) -> DataFrame:
     """Connected components of runs linked through shared work orders.
 
     Runs and work orders form a bipartite graph (never all run pairs of a
@@ -366,26 +366,27 @@ def work_order_lineage(tags: DataFrame, checkpoint=None, max_rounds: int = 64) -
     runs sharing one of its work orders, then jumps to its label's label
     (pointer jumping), which shortens long chains of split lots quickly.
     Labels are run ids; at the fixpoint every run carries the smallest run id
-    of its component.  ``checkpoint`` (a function DataFrame -> DataFrame, by
-    default ``DataFrame.checkpoint``) cuts the lineage every round.
+    of its component.  ``materialize`` (DataFrame -> DataFrame) stores each
+    round's labels and returns them read back, which cuts the lineage; by
+    default ``DataFrame.checkpoint`` is used.
     """
-    cut = checkpoint or (lambda df: df.checkpoint(eager=True))
+    keep = materialize or (lambda df: df.checkpoint(eager=True))
     keyed = tags.where(_key_present()).withColumn("run_id", run_id())
     nodes = keyed.select("run_id", *RUN_KEY).distinct()
-    edges = cut(keyed.where(F.col("wo").isNotNull()).select("run_id", "wo").distinct())
-    labels = cut(nodes.select("run_id", F.col("run_id").alias("label")))
+    edges = keep(keyed.where(F.col("wo").isNotNull()).select("run_id", "wo").distinct())
+    labels = nodes.select("run_id", F.col("run_id").alias("label"))
     for _ in range(max_rounds):
         wo_min = edges.join(labels, "run_id").groupBy("wo").agg(F.min("label").alias("wo_label"))
-        hop = (edges.join(wo_min, "wo").groupBy("run_id").agg(F.min("wo_label").alias("hop")))
+        hop = edges.join(wo_min, "wo").groupBy("run_id").agg(F.min("wo_label").alias("hop"))
         stepped = (labels.join(hop, "run_id", "left")
-                   .select("run_id", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = (stepped.alias("s").join(stepped.alias("p"), F.col("s.label") == F.col("p.run_id"), "left")
-                  .select(F.col("s.run_id").alias("run_id"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("p.label"), F.col("s.label"))).alias("label")))
-        jumped = cut(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "run_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+                   .select("run_id", F.col("label").alias("prev"),
+                           F.least("label", F.coalesce("hop", "label")).alias("label")))
+        parent = stepped.select(F.col("run_id").alias("_p"), F.col("label").alias("_pl"))
+        jumped = (stepped.join(parent, stepped.label == parent._p, "left")
+                  .select("run_id", "prev", F.least("label", F.coalesce("_pl", "label")).alias("label")))
+        jumped = keep(jumped)
+        changed = jumped.where(F.col("label") != F.col("prev")).limit(1).count()
+        labels = jumped.select("run_id", "label")
         if changed == 0:
             break
     else:

@@ -38,25 +38,44 @@ ALLOCATION_COLUMNS = [
 ]
 
 
+def _bin_of(c, bin_minutes: int):
+    return F.floor(minute_index(c) / F.lit(bin_minutes)).cast("long")
+
+
+def calendar_stats(right: DataFrame, right_start: str = "period_start", right_end: str = "period_end",
+                   bin_minutes: int = DAY_MINUTES) -> dict:
+    """Row count, exploded bin count and bin range of the closed intervals of
+    a small calendar, in one pass (the size check behind its broadcast)."""
+    closed = (F.col(right_start).isNotNull() & F.col(right_end).isNotNull()
+              & (F.col(right_end) >= F.col(right_start)))
+    row = right.agg(
+        F.count(F.lit(1)).alias("all_rows"),
+        F.count(F.when(closed, 1)).alias("rows"),
+        F.sum(F.when(closed, _bin_of(right_end, bin_minutes) - _bin_of(right_start, bin_minutes) + 1))
+        .alias("bins"),
+        F.min(F.when(closed, _bin_of(right_start, bin_minutes))).alias("lo"),
+        F.max(F.when(closed, _bin_of(right_end, bin_minutes))).alias("hi"),
+    ).first()
+    return row.asDict()
+
+
 def overlap_join(left: DataFrame, right: DataFrame, left_start: str, left_end: str,
-                 right_start: str, right_end: str, bin_minutes: int = DAY_MINUTES) -> DataFrame:
+                 right_start: str, right_end: str, bin_minutes: int = DAY_MINUTES,
+                 stats: dict | None = None) -> DataFrame:
     """All pairs of a ``left`` and a ``right`` row whose closed intervals meet.
 
-    ``right`` is the small side (a calendar).  Rows of either side with a
-    NULL bound or an end before the start match nothing.
+    ``right`` is the small side (a calendar); ``stats`` may pass its
+    :func:`calendar_stats` when they are already known.  Rows of either side
+    with a NULL bound or an end before the start match nothing.
     """
     def bin_of(c):
-        return F.floor(minute_index(c) / F.lit(bin_minutes)).cast("long")
+        return _bin_of(c, bin_minutes)
 
+    if stats is None:
+        stats = calendar_stats(right, right_start, right_end, bin_minutes)
     right = right.where(F.col(right_start).isNotNull() & F.col(right_end).isNotNull()
                         & (F.col(right_end) >= F.col(right_start)))
     left = left.where(F.col(left_end) >= F.col(left_start))
-    stats = right.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(bin_of(right_end) - bin_of(right_start) + 1).alias("bins"),
-        F.min(bin_of(right_start)).alias("lo"),
-        F.max(bin_of(right_end)).alias("hi"),
-    ).first()
     if not stats["rows"]:
         return left.join(right, F.lit(False), "inner")
     lo, hi = int(stats["lo"]), int(stats["hi"])
@@ -75,7 +94,8 @@ def overlap_join(left: DataFrame, right: DataFrame, left_start: str, left_end: s
     return pairs.drop("_bin")
 
 
-def allocate_runs(details: DataFrame, periods: DataFrame, bin_minutes: int = DAY_MINUTES) -> DataFrame:
+def allocate_runs(details: DataFrame, periods: DataFrame, bin_minutes: int = DAY_MINUTES,
+                  stats: dict | None = None) -> DataFrame:
     """Split each valid run over every closed period it meets.
 
     One row per case that holds for a run-period pair: 'Full Run' (the run
@@ -86,7 +106,7 @@ def allocate_runs(details: DataFrame, periods: DataFrame, bin_minutes: int = DAY
     minutes run from ``max(s, a)`` to ``min(e, b)``; quantity is not prorated.
     """
     pairs = overlap_join(details, periods, "start_time", "stop_time",
-                         "period_start", "period_end", bin_minutes)
+                         "period_start", "period_end", bin_minutes, stats)
     s, e = F.col("start_time"), F.col("stop_time")
     a, b = F.col("period_start"), F.col("period_end")
     cases = F.array_compact(F.array(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fillrate.functions import period_id, stable_sum
 from fillrate.functions import run_id as run_id_col
-from fillrate.operators.broadcast import bounded_broadcast
-from fillrate.operators.intervals import DAY_MINUTES, allocate_runs
+from fillrate.operators.broadcast import bounded_broadcast, broadcast_if
+from fillrate.operators.intervals import DAY_MINUTES, allocate_runs, calendar_stats
 from fillrate.operators.periods import reporting_periods
 from fillrate.operators.runs import run_details, run_productivity, run_productivity_by_tag
 from fillrate.schemas import BATH_KEY, RUN_KEY
@@ -63,13 +63,15 @@ def bath_period_totals(weighted: DataFrame) -> DataFrame:
     )
 
 
-def attach_periods(totals: DataFrame, periods: DataFrame) -> DataFrame:
+def attach_periods(totals: DataFrame, periods: DataFrame, calendar_rows: int | None = None) -> DataFrame:
     """Bath totals with the full columns of every period carrying their label.
 
     A label shared by two calendar rows gives two rows per totals row; NULL
-    labels match nothing.  The calendar side is broadcast after a size check.
+    labels match nothing.  The calendar side is broadcast after a size check
+    (``calendar_rows``, an upper bound on its rows, when already known).
     """
-    cal = bounded_broadcast(periods.where(F.col("period_id").isNotNull()))
+    cal = periods.where(F.col("period_id").isNotNull())
+    cal = bounded_broadcast(cal) if calendar_rows is None else broadcast_if(cal, calendar_rows)
     return totals.join(cal, "period_id", "inner").select(*REPORT_COLUMNS)
 
 
@@ -79,21 +81,23 @@ def order_report(report: DataFrame) -> DataFrame:
 
 
 def allocations_from(runs: DataFrame, tags: DataFrame, timeline: DataFrame, capacity: DataFrame,
-                     by_tag: bool = False, bin_minutes: int = DAY_MINUTES) -> DataFrame:
+                     by_tag: bool = False, bin_minutes: int = DAY_MINUTES,
+                     stats: dict | None = None) -> DataFrame:
     """Run-period allocation rows computed from the four input tables."""
     productivity = run_productivity(tags, capacity)
     if by_tag:
         productivity = run_productivity_by_tag(tags, capacity).select(
             run_id_col().alias("run_id"), *RUN_KEY, "quantity", "productivity")
     details = run_details(productivity, runs)
-    return allocate_runs(details, reporting_periods(timeline), bin_minutes)
+    return allocate_runs(details, reporting_periods(timeline), bin_minutes, stats)
 
 
 def bath_totals_from(runs: DataFrame, tags: DataFrame, timeline: DataFrame, capacity: DataFrame,
-                     by_tag: bool = False, bin_minutes: int = DAY_MINUTES) -> DataFrame:
+                     by_tag: bool = False, bin_minutes: int = DAY_MINUTES,
+                     stats: dict | None = None) -> DataFrame:
     """Bath totals per (period_id, equipment_id, bath_no) from the input tables."""
     return bath_period_totals(weight_runs(
-        allocations_from(runs, tags, timeline, capacity, by_tag, bin_minutes)))
+        allocations_from(runs, tags, timeline, capacity, by_tag, bin_minutes, stats)))
 
 
 def bath_productivity_report(runs: DataFrame, tags: DataFrame, timeline: DataFrame,
@@ -104,10 +108,13 @@ def bath_productivity_report(runs: DataFrame, tags: DataFrame, timeline: DataFra
 
     With ``by_tag`` run productivity is the sum of each tag's own fill ratio
     instead of total quantity over the smallest capacity.  Unordered; apply
-    :func:`order_report` for the presentation order.
+    :func:`order_report` for the presentation order.  The calendar is sized
+    once and the same check serves both joins with it.
     """
-    totals = bath_totals_from(runs, tags, timeline, capacity, by_tag, bin_minutes)
-    return attach_periods(totals, reporting_periods(timeline))
+    periods = reporting_periods(timeline)
+    stats = calendar_stats(periods, bin_minutes=bin_minutes)
+    totals = bath_totals_from(runs, tags, timeline, capacity, by_tag, bin_minutes, stats)
+    return attach_periods(totals, periods, stats["all_rows"])
 
 
 def distinct_baths(runs: DataFrame) -> DataFrame:

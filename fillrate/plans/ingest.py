@@ -40,7 +40,7 @@ def ingest_extracts(store: TableStore, lines: DataFrame,
         rejected = r if rejected is None else rejected.unionByName(r)
     writes["quarantine"] = rejected
     writes["files"] = extracts.file_summary(parsed)
-    return store.commit(writes, "append", batch=uuid.uuid4().hex)
+    return store.commit(writes, "append", batch=uuid.uuid4().hex) is not None
 
 
 def loaded_table(store: TableStore, kind: str) -> DataFrame:

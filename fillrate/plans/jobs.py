@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fillrate.operators import analytics, headers, intervals, periods, quality, reports, runs
 from fillrate.plans import ingest, refresh
 from fillrate.sources import extracts
-from fillrate.sources.store import job_store, shared_root
+from fillrate.sources.store import job_store
 from fillrate.sources.tables import load_tables, read_table
 
 
@@ -315,8 +315,13 @@ def bath_occupancy_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def work_order_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_root(spark)
-    return analytics.work_order_lineage(read_table(spark, data_dir, "run_tags"))
+    """Components of runs linked by work orders; each round's labels are a
+    stored table in the shared folder."""
+    store = job_store(spark, "lineage", data_dir)
+    rounds = iter(range(1_000_000))
+    return analytics.work_order_lineage(
+        read_table(spark, data_dir, "run_tags"),
+        materialize=lambda df: store.replace(f"round_{next(rounds)}", df))
 
 
 # ---------------------------------------------------------------- extracts

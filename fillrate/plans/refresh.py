@@ -21,13 +21,15 @@ def rebuild_stages(store: TableStore, run_headers: DataFrame, tags: DataFrame, t
                    capacity: DataFrame) -> dict[str, DataFrame]:
     """Write the five report stages, each replacing its previous version."""
     out = {}
-    out["run_productivity"] = store.replace("run_productivity", runs.run_productivity(tags, capacity))
-    out["run_details"] = store.replace("run_details", runs.run_details(out["run_productivity"], run_headers))
-    out["reporting_periods"] = store.replace("reporting_periods", periods.reporting_periods(timeline))
+    out["run_productivity"] = store.replace("run_productivity", runs.run_productivity(tags, capacity), True)
+    out["run_details"] = store.replace(
+        "run_details", runs.run_details(out["run_productivity"], run_headers), True)
+    out["reporting_periods"] = store.replace("reporting_periods", periods.reporting_periods(timeline), True)
     out["run_period_allocations"] = store.replace(
-        "run_period_allocations", intervals.allocate_runs(out["run_details"], out["reporting_periods"]))
+        "run_period_allocations", intervals.allocate_runs(out["run_details"], out["reporting_periods"]), True)
     out["bath_period_totals"] = store.replace(
-        "bath_period_totals", reports.bath_period_totals(reports.weight_runs(out["run_period_allocations"])))
+        "bath_period_totals", reports.bath_period_totals(reports.weight_runs(out["run_period_allocations"])),
+        True)
     return out
 
 

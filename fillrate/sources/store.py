@@ -89,37 +89,41 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.table_log(name))
 
-    def commit(self, writes: dict, mode: str, batch: str | None = None) -> bool:
+    def commit(self, writes: dict, mode: str, batch: str | None = None,
+               count_rows: bool = False) -> dict | None:
         """Write several tables and make them visible in one commit.
 
         ``writes`` maps table names to DataFrames.  A ``batch`` id that was
-        committed before is skipped and False is returned.
+        committed before is skipped and None is returned; otherwise the
+        version folder of each table is returned.  With ``count_rows`` the
+        rows of each write are counted and kept in the log.
         """
         if batch is not None and batch in self.committed_batches():
-            return False
+            return None
         commit = _new_id()
-        rows = []
+        rows, versions = [], {}
         for name, df in writes.items():
             version = _new_id()
             target = f"{self.path(name)}/{version}"
             df.write.mode("errorifexists").parquet(target)
-            n = self.spark.read.parquet(target).count()
+            n = self.spark.read.parquet(target).count() if count_rows else None
             rows.append((commit, name, version, mode, batch, n, df.schema.json()))
+            versions[name] = target
         (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_log"))
-        return True
+        return versions
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, count_rows: bool = False) -> DataFrame:
         """Make ``df`` the new content of ``name`` and return it read back."""
-        self.commit({name: df}, "replace")
-        return self.read(name)
+        target = self.commit({name: df}, "replace", count_rows=count_rows)[name]
+        return self.spark.read.schema(df.schema).parquet(target)
 
     def append(self, name: str, df: DataFrame, batch: str) -> bool:
         """Add ``df`` to ``name`` as batch ``batch`` (skipped if committed)."""
-        return self.commit({name: df}, "append", batch)
+        return self.commit({name: df}, "append", batch) is not None
 
-    def rows_written(self, name: str) -> int:
-        """Rows of the last committed write of ``name``."""
+    def rows_written(self, name: str) -> int | None:
+        """Rows of the last committed write of ``name``, if it was counted."""
         return self.table_log(name)[-1].rows
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
