@@ -10,7 +10,7 @@ instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillrate.functions import minutes_between, run_id
@@ -114,17 +114,32 @@ def repeated_tag_rows(tags: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def calendar_coverage(timeline: DataFrame) -> DataFrame:
+    """The time covered by closed periods of any type, as disjoint spans.
+
+    Closed periods that overlap or touch merge into one span (gaps and
+    islands over the small calendar), so a calendar without holes is a
+    single span however many periods it lists.
+    """
+    spans = closed_periods(reporting_periods(timeline)).select(
+        F.col("period_start").alias("a"), F.col("period_end").alias("b"))
+    order = Window.orderBy("a", "b")
+    reach = F.max("b").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    islands = (spans.withColumn("_new", F.when(reach.isNull() | (F.col("a") > reach), 1).otherwise(0))
+               .withColumn("_island", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    return islands.groupBy("_island").agg(F.min("a").alias("cover_start"), F.max("b").alias("cover_end"))
+
+
 def runs_outside_calendar(runs: DataFrame, timeline: DataFrame) -> DataFrame:
     """Valid headers that meet no closed period of any type.
 
-    An anti join against the calendar with the closed-overlap condition; the
-    calendar is a small dimension broadcast after a size check, and each run
-    stops scanning it at the first period it meets.
+    The calendar is first merged into the disjoint spans it covers; each
+    run is then tested against those few spans (broadcast after a size
+    check) with the closed-overlap condition, stopping at the first hit.
     """
-    periods = bounded_broadcast(
-        closed_periods(reporting_periods(timeline)).select("period_start", "period_end"))
-    cond = (F.col("start_time") <= F.col("period_end")) & (F.col("stop_time") >= F.col("period_start"))
-    return valid_runs(runs).join(periods, cond, "left_anti")
+    cover = bounded_broadcast(calendar_coverage(timeline))
+    cond = (F.col("start_time") <= F.col("cover_end")) & (F.col("stop_time") >= F.col("cover_start"))
+    return valid_runs(runs).join(cover, cond, "left_anti")
 
 
 def data_quality_summary(runs: DataFrame, tags: DataFrame, capacity: DataFrame,

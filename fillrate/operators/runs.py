@@ -41,14 +41,15 @@ def run_totals(tags: DataFrame, capacity: DataFrame) -> DataFrame:
     aggregating, so a single unmatched tag makes the run's capacity 0.  The
     aggregation is partial on the map side, so a busy bench costs no skew.
     """
-    pairs = _pairs(tags, capacity)
+    pairs = capacity_pairs(tags, capacity)
     return pairs.groupBy(*RUN_KEY).agg(
         F.sum(F.coalesce("wo_quantity", F.lit(0))).alias("quantity"),
         F.min(F.coalesce("bath_capacity", F.lit(0))).alias("capacity"),
     )
 
 
-def _pairs(tags: DataFrame, capacity: DataFrame) -> DataFrame:
+def capacity_pairs(tags: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Run key, quantity and capacity of every tag-capacity pair (left join)."""
     cap = _capacity_side(capacity).select("fixture_type", "product_size", "bath_capacity")
     slim = tags.select(*RUN_KEY, "fixture_type", "product_size", "wo_quantity")
     return slim.join(cap, ["fixture_type", "product_size"], "left")
@@ -78,7 +79,7 @@ def run_productivity_by_tag(tags: DataFrame, capacity: DataFrame) -> DataFrame:
     A pair with NULL, zero or no capacity adds 0.  The ratio sum uses the
     reproducible fixed-point sum (see :mod:`fillrate.functions.sums`).
     """
-    pairs = _pairs(tags, capacity)
+    pairs = capacity_pairs(tags, capacity)
     qty = F.coalesce("wo_quantity", F.lit(0))
     ratio = F.when(F.coalesce("bath_capacity", F.lit(0)) != 0,
                    qty.cast("double") / F.col("bath_capacity").cast("double")).otherwise(F.lit(0.0))

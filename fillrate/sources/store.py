@@ -62,19 +62,26 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def log(self) -> list:
-        """All commit rows, oldest first (empty if nothing was committed)."""
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted(rows, key=lambda r: (r.commit, r.table))
+        """All commit rows, oldest first (empty if nothing was committed).
+
+        The log is read once per store object and then kept up to date by
+        its own commits; a store has one writer at a time.
+        """
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_log").collect()
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                rows = []
+            self._log = sorted(rows, key=lambda r: (r.commit, r.table))
+        return self._log
 
     def table_log(self, name: str) -> list:
         return [r for r in self.log() if r.table == name]
@@ -109,8 +116,10 @@ class TableStore:
             n = self.spark.read.parquet(target).count() if count_rows else None
             rows.append((commit, name, version, mode, batch, n, df.schema.json()))
             versions[name] = target
-        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_log"))
+        log_rows = self.spark.createDataFrame(rows, _LOG_SCHEMA)
+        log_rows.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        if self._log is not None:
+            self._log = self._log + sorted(log_rows.collect(), key=lambda r: (r.commit, r.table))
         return versions
 
     def replace(self, name: str, df: DataFrame, count_rows: bool = False) -> DataFrame:

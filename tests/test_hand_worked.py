@@ -157,9 +157,29 @@ def test_zero_minute_period_touched_by_a_run_raises(spark):
         reports.bath_productivity_report(headers, tags, timeline, capacity_table(spark)).collect()
 
 
-def test_flagship_plan_has_no_nested_loop_or_python(inputs):
+def test_flagship_plan_has_no_nested_loop_or_python(inputs, capsys):
     headers, tags, timeline, capacity = inputs
-    plan = reports.bath_productivity_report(headers, tags, timeline, capacity)._jdf.queryExecution() \
-        .executedPlan().toString()
+    reports.bath_productivity_report(headers, tags, timeline, capacity).explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
     for bad in ("NestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, inputs):
+    headers, tags, timeline, capacity = inputs
+    # Shift the made-up calendar onto the 2024 spring clock change in New York.
+    shift = F.expr("INTERVAL 68 DAYS")
+    moved = [df.withColumn(c, F.col(c) + shift) for df, c in ((headers, "start_time"),)]
+    h = moved[0].withColumn("stop_time", F.col("stop_time") + shift)
+    cal = timeline.withColumn("period_start", F.col("period_start") + shift)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    utc = sorted(reports.bath_productivity_report(h, tags, cal, capacity).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = sorted(reports.bath_productivity_report(h, tags, cal, capacity).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == local
+    assert any(r.period_minutes == 720 and r.period_start.month == 3 and r.period_start.day == 9
+               and r.period_start.hour == 19 for r in utc)
