@@ -318,10 +318,7 @@ def work_order_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of runs linked by work orders; each round's labels are a
     stored table in the shared folder."""
     store = job_store(spark, "lineage", data_dir)
-    rounds = iter(range(1_000_000))
-    return analytics.work_order_lineage(
-        read_table(spark, data_dir, "run_tags"),
-        materialize=lambda df: store.replace(f"round_{next(rounds)}", df))
+    return analytics.work_order_lineage(read_table(spark, data_dir, "run_tags"), materialize=store.scratch)
 
 
 # ---------------------------------------------------------------- extracts

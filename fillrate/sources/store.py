@@ -131,6 +131,14 @@ class TableStore:
         """Add ``df`` to ``name`` as batch ``batch`` (skipped if committed)."""
         return self.commit({name: df}, "append", batch) is not None
 
+    def scratch(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a fresh folder under ``<root>/_scratch`` and read it
+        back: a lineage cut for intermediate results of one run, outside the
+        commit log."""
+        target = f"{self.root}/_scratch/{_new_id()}"
+        df.write.mode("errorifexists").parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
+
     def rows_written(self, name: str) -> int | None:
         """Rows of the last committed write of ``name``, if it was counted."""
         return self.table_log(name)[-1].rows
