@@ -225,33 +225,23 @@ def weekly_productivity_change(totals: DataFrame, timeline: DataFrame) -> DataFr
 def weekly_productivity_forecast(totals: DataFrame, timeline: DataFrame) -> DataFrame:
     """Forecast each bath's productivity in the last complete week.
 
-    Candidates blend the previous week with the mean of the previous ``k``
-    weeks (``alpha x last + (1 - alpha) x mean_k``, the previous week alone
-    being one of them).  Each candidate is scored by its mean absolute error
-    on all earlier weeks of all baths, and the best one forecasts the target
-    week; nothing from the target week is used.
+    The forecast is the median of the bath's productivity over all earlier
+    weeks, idle weeks counting as 0: a robust level that a single unusual
+    week (a breakdown, a catch-up rush) does not move, unlike repeating the
+    previous week.  Nothing from the target week or later is used; a bath
+    without earlier weeks is forecast 0.  Weeks per bath are bounded by the
+    calendar, so the per-bath median is a small grouped aggregate.
     """
     series = _weekly_series(totals, timeline)
-    w = Window.partitionBy(*BATH_KEY).orderBy("period_start")
-    feats = series.withColumn("last", F.lag("productivity").over(w))
-    ks = [2, 4, 8]
-    for k in ks:
-        feats = feats.withColumn(f"mean{k}", F.avg("productivity").over(w.rowsBetween(-k, -1)))
-    alphas = [0.0, 0.25, 0.5, 0.75, 1.0]
-    cands = {f"a{int(a * 100)}_k{k}": a * F.col("last") + (1 - a) * F.col(f"mean{k}")
-             for a in alphas for k in ks}
     target_start = series.agg(F.max("period_start")).first()[0]
     if target_start is None:
         return series.select(*BATH_KEY, "period_id", F.col("productivity").alias("actual"),
-                             F.col("productivity").alias("predicted")).where(F.lit(False))
-    history = feats.where((F.col("period_start") < F.lit(target_start)) & F.col("last").isNotNull())
-    scores = history.agg(*[F.avg(F.abs(c - F.col("productivity"))).alias(name)
-                           for name, c in cands.items()]).first().asDict()
-    valid = {name: s for name, s in scores.items() if s is not None}
-    best = min(valid, key=lambda name: (valid[name], name)) if valid else "a100_k2"
-    target = feats.where(F.col("period_start") == F.lit(target_start))
+                             F.col("productivity").alias("predicted"))
+    level = (series.where(F.col("period_start") < F.lit(target_start))
+             .groupBy(*BATH_KEY).agg(F.median("productivity").alias("level")))
+    target = series.where(F.col("period_start") == F.lit(target_start)).join(level, BATH_KEY, "left")
     return target.select(*BATH_KEY, "period_id", F.col("productivity").alias("actual"),
-                         F.coalesce(cands[best], F.col("last"), F.lit(0.0)).alias("predicted"))
+                         F.coalesce("level", F.lit(0.0)).alias("predicted"))
 
 
 def shift_name_comparison(totals: DataFrame, timeline: DataFrame) -> DataFrame:

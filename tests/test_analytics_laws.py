@@ -113,10 +113,12 @@ def test_lineage_links_a_chain_of_split_lots(spark):
                    4: ("B | 1 | 1", 4), 5: ("B | 1 | 5", 1)}
 
 
-def test_weekly_forecast_beats_previous_week(spark, sf001):
-    rows = jobs.weekly_productivity_forecast(spark, sf001).collect()
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_weekly_forecast_beats_previous_week(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    rows = jobs.weekly_productivity_forecast(spark, d).collect()
     change = {(r.equipment_id, r.bath_no, r.period_id): r
-              for r in jobs.weekly_productivity_change(spark, sf001).collect()}
+              for r in jobs.weekly_productivity_change(spark, d).collect()}
     assert rows
     model, naive = 0.0, 0.0
     for r in rows:
