@@ -102,7 +102,7 @@ def allocate_runs(details: DataFrame, periods: DataFrame, bin_minutes: int = DAY
     lies within the period), 'Partial Run. Start in Period', 'Partial Run.
     End in Period' and 'Full Reporting Period' (the run spans the period).
     The last case overlaps the other three on shared edges, so such a pair
-    yields two rows, as the report has always counted it.  Contributing
+    yields two rows, one per case.  Contributing
     minutes run from ``max(s, a)`` to ``min(e, b)``; quantity is not prorated.
     """
     pairs = overlap_join(details, periods, "start_time", "stop_time",

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillrate.schemas import BATH_CAPACITY
 
-# The seed rows of the original capacity script as
-# (product_size, fixture_type, bath_capacity).  The key (1, 2) appears twice
-# and (1, 1) is missing; the seed is kept as shipped so that results match it.
+# Default capacity lookup rows as (product_size, fixture_type, bath_capacity).
+# The key (1, 2) appears twice and (1, 1) is missing; the rows are kept as
+# they were first entered, and callers can pass a corrected lookup instead.
 SHIPPED_CAPACITY = [
     (3, 2, 960),
     (3, 1, 440),

@@ -48,8 +48,9 @@ def ingest_sources(spark: SparkSession, base_dir: str, store: TableStore,
                    files: dict | None = None) -> dict[str, DataFrame]:
     """Append the run, tag and calendar files in ``base_dir`` to ``store``.
 
-    All three loads commit together.  Like the original load, running it
-    again appends the same rows again (each call is a new batch).
+    All three loads commit together.  Running it again appends the same
+    rows again (each call is a new batch); use the extract ingestion for
+    loads that must happen once per file.
     """
     files = files or SOURCE_FILES
     writes = {name: load_csv(spark, f"{base_dir.rstrip('/')}/{fname}", schema)
