@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillrate.functions import minutes_between, run_id
+from fillrate.functions import minutes_between, run_id, seconds_between
 from fillrate.operators.broadcast import bounded_broadcast
 from fillrate.operators.periods import (closed_periods, open_periods, period_label_collisions,
                                         reporting_periods, zero_length_periods)
@@ -24,7 +24,7 @@ __all__ = [
     "data_quality_summary", "duplicate_capacity_keys", "duplicate_run_headers",
     "headers_without_tags", "inverted_runs", "mixed_fixture_runs", "open_periods", "open_runs",
     "over_capacity_runs", "period_label_collisions", "repeated_tag_rows", "runs_outside_calendar",
-    "tags_without_header", "unmatched_capacity_tags", "zero_length_periods",
+    "tags_without_header", "unmatched_capacity_tags", "zero_length_periods", "late_header_arrivals",
 ]
 
 
@@ -167,3 +167,25 @@ def data_quality_summary(runs: DataFrame, tags: DataFrame, capacity: DataFrame,
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def late_header_arrivals(runs: DataFrame, late_after_hours: float = 48.0) -> DataFrame:
+    """Per site and week of extraction: headers and how many arrived late.
+
+    The site is the part of ``equipment_id`` before the first '-'.  A header
+    is late when it was extracted more than ``late_after_hours`` after its
+    stop time; late headers revise periods that were already reported, so
+    their share says how much incremental rework the report needs.  Weeks
+    start on Monday (of the extraction date).
+    """
+    rows = runs.where(F.col("stop_time").isNotNull() & F.col("extracted_at").isNotNull())
+    day = F.to_date("extracted_at")
+    delay_h = seconds_between("stop_time", "extracted_at") / 3600.0
+    keyed = rows.select(F.substring_index("equipment_id", "-", 1).alias("site"),
+                        F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7))).alias("week_start"),
+                        delay_h.alias("delay_hours"))
+    late = F.col("delay_hours") > late_after_hours
+    return (keyed.groupBy("site", "week_start")
+            .agg(F.count(F.lit(1)).alias("headers"), F.count(F.when(late, 1)).alias("late_headers"),
+                 F.max("delay_hours").alias("max_delay_hours"))
+            .withColumn("late_share", F.col("late_headers") / F.col("headers")))

@@ -366,3 +366,7 @@ def merge_run_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     store.append("header_partials", headers.header_partials(read_table(spark, data_dir, "bench_runs")),
                  batch="bench_runs")
     return headers.merge_header_partials(store.read("header_partials"))
+
+
+def late_header_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_header_arrivals(read_table(spark, data_dir, "bench_runs"))

@@ -485,3 +485,15 @@ SELECT equipment_id, bath_no, run_number, quantity, productivity FROM prod"""
 
 STREAMING_BATH_REPORT_SQL = BATH_PRODUCTIVITY_REPORT_SQL
 INCREMENTAL_REPORT_UPDATE_SQL = BATH_PRODUCTIVITY_REPORT_SQL
+
+LATE_HEADER_ARRIVALS_SQL = """
+WITH rows AS (
+  SELECT split_part(equipment_id, '-', 1) AS site,
+         CAST(extracted_at AS DATE) - CAST((dayofweek(extracted_at) + 6) % 7 AS INTEGER) AS week_start,
+         (epoch_us(extracted_at) - epoch_us(stop_time))::DOUBLE / 1e6 / 3600.0 AS delay_hours
+  FROM bench_runs WHERE stop_time IS NOT NULL AND extracted_at IS NOT NULL
+)
+SELECT site, week_start, COUNT(*) AS headers, COUNT(*) FILTER (WHERE delay_hours > 48.0) AS late_headers,
+       MAX(delay_hours) AS max_delay_hours,
+       (COUNT(*) FILTER (WHERE delay_hours > 48.0))::DOUBLE / COUNT(*) AS late_share
+FROM rows GROUP BY site, week_start"""
