@@ -288,30 +288,56 @@ def run_gaps(runs: DataFrame) -> DataFrame:
                     .alias("gap_seconds")))
 
 
-def _day_bins(start: str, stop: str) -> F.Column:
-    return F.sequence(F.floor(micros_of(start) / F.lit(DAY_MICROS)), F.floor(micros_of(stop) / F.lit(DAY_MICROS)))
-
-
 def overlapping_runs(runs: DataFrame) -> DataFrame:
     """Pairs of runs of one bath whose times overlap for a positive time.
 
-    A self interval join on (bench, bath, day): each run joins only the
-    runs of its bath that touch the same days, and a pair is kept in the day
-    of the later start, so it is reported once.
+    Runs of a bath are ranked by (start, run number).  The runs that start
+    while run ``a`` is open are exactly those ranked after ``a`` up to
+    ``k_a``, the number of runs that start before ``a`` stops; so ``a`` is
+    joined only to that rank range and every candidate is a real overlap
+    (except zero-length partners, which are dropped).  Ranks and ``k_a`` are
+    computed per bath-day and stitched with per-day offsets, so no task ever
+    sorts a bath's whole history and no group's pairs are enumerated.
     """
-    spans = _run_spans(runs).withColumn("_bin", F.explode(_day_bins("start_time", "stop_time")))
-    a = spans.select(*BATH_KEY, "_bin", F.col("run_number").alias("run_number_a"),
-                     F.col("start_time").alias("sa"), F.col("stop_time").alias("ea"))
-    b = spans.select(*BATH_KEY, "_bin", F.col("run_number").alias("run_number_b"),
-                     F.col("start_time").alias("sb"), F.col("stop_time").alias("eb"))
-    later_start = F.greatest("sa", "sb")
-    earlier_stop = F.least("ea", "eb")
-    pairs = a.join(b, [*BATH_KEY, "_bin"], "inner").where(
-        (F.col("run_number_a") < F.col("run_number_b")) & (later_start < earlier_stop)
-        & (F.col("_bin") == F.floor(micros_of(later_start) / F.lit(DAY_MICROS))))
-    return pairs.select(*BATH_KEY, "run_number_a", "run_number_b",
-                        ((micros_of(earlier_stop) - micros_of(later_start)).cast("double") / 1e6)
-                        .alias("overlap_seconds"))
+    spans = _run_spans(runs).withColumn("_day", F.to_date("start_time"))
+    # Rank within the day of the start, plus the starts of all earlier days.
+    local = spans.withColumn("_local", F.row_number().over(
+        Window.partitionBy(*BATH_KEY, "_day").orderBy("start_time", "run_number")))
+    stop_days = spans.select(*BATH_KEY, F.to_date("stop_time").alias("_day"), F.lit(0).alias("n"))
+    start_days = spans.groupBy(*BATH_KEY, "_day").agg(F.count(F.lit(1)).alias("n"))
+    offsets = (start_days.unionByName(stop_days).groupBy(*BATH_KEY, "_day").agg(F.sum("n").alias("n"))
+               .withColumn("_before", F.coalesce(F.sum("n").over(
+                   Window.partitionBy(*BATH_KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)))
+               .select(*BATH_KEY, "_day", "_before"))
+    ranked = (local.join(offsets, [*BATH_KEY, "_day"], "inner")
+              .withColumn("_rank", F.col("_before") + F.col("_local"))
+              .select(*BATH_KEY, "run_number", "start_time", "stop_time", "_rank"))
+    # k = runs starting strictly before the stop: sweep starts and stops per
+    # day, a stop sorting before a start at the same instant.
+    starts = ranked.select(*BATH_KEY, F.to_date("start_time").alias("_day"), F.col("start_time").alias("_t"),
+                           F.lit(1).alias("_kind"), "_rank", F.lit(None).cast("int").alias("_run"))
+    stops = ranked.select(*BATH_KEY, F.to_date("stop_time").alias("_day"), F.col("stop_time").alias("_t"),
+                          F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_rank"),
+                          F.col("run_number").alias("_run"))
+    seen = F.max("_rank").over(Window.partitionBy(*BATH_KEY, "_day").orderBy("_t", "_kind")
+                               .rowsBetween(Window.unboundedPreceding, 0))
+    swept = (starts.unionByName(stops).withColumn("_seen", seen).where(F.col("_kind") == 0)
+             .join(offsets, [*BATH_KEY, "_day"], "inner")
+             .select(*BATH_KEY, F.col("_run").alias("run_number"),
+                     F.coalesce("_seen", "_before").alias("_k")))
+    a = ranked.join(swept, [*BATH_KEY, "run_number"], "inner").where(F.col("_k") > F.col("_rank"))
+    partners = a.select(*BATH_KEY, F.col("run_number").alias("_ra"), F.col("stop_time").alias("_ea"),
+                        F.col("start_time").alias("_sa"),
+                        F.explode(F.sequence(F.col("_rank") + 1, F.col("_k"))).alias("_rank"))
+    b = ranked.select(*BATH_KEY, "_rank", F.col("run_number").alias("_rb"),
+                      F.col("start_time").alias("_sb"), F.col("stop_time").alias("_eb"))
+    pairs = partners.join(b, [*BATH_KEY, "_rank"], "inner").where(F.col("_sb") < F.col("_eb"))
+    later_start = F.greatest("_sa", "_sb")
+    earlier_stop = F.least("_ea", "_eb")
+    return pairs.where(later_start < earlier_stop).select(
+        *BATH_KEY, F.least("_ra", "_rb").alias("run_number_a"), F.greatest("_ra", "_rb").alias("run_number_b"),
+        ((micros_of(earlier_stop) - micros_of(later_start)).cast("double") / 1e6).alias("overlap_seconds"))
 
 
 def bath_occupancy_minutes(runs: DataFrame, timeline: DataFrame) -> DataFrame:

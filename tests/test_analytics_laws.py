@@ -142,3 +142,33 @@ def test_run_length_outliers_flags_instant_and_week_long_runs(spark):
     rows.append(("B", 1, 99, t0, t0 + dt.timedelta(days=20), "Completed", t0))
     out = {r.run_number: r.flag for r in run_length_outliers(spark.createDataFrame(rows, BENCH_RUNS)).collect()}
     assert out == {98: "instant", 99: "too_long"}
+
+
+def test_overlapping_runs_equal_brute_force(spark):
+    import datetime as dt
+    import random
+
+    from fillrate.operators.analytics import overlapping_runs
+    from fillrate.schemas import BENCH_RUNS
+    rng = random.Random(7)
+    t0 = dt.datetime(2025, 1, 1)
+    rows = []
+    # Made-up runs of two baths: random intervals, equal starts, zero-length
+    # runs and one run left open for days.
+    for bath in (1, 2):
+        for n in range(1, 60):
+            s = t0 + dt.timedelta(minutes=rng.randrange(0, 6 * 1440))
+            e = s + dt.timedelta(minutes=rng.choice([0, 5, 30, 90, 600]))
+            rows.append(("B", bath, n, s, e, "Completed", t0))
+        rows.append(("B", bath, 100, t0 + dt.timedelta(hours=3), t0 + dt.timedelta(days=5), "Completed", t0))
+        rows.append(("B", bath, 101, t0 + dt.timedelta(hours=3), t0 + dt.timedelta(hours=4), "Completed", t0))
+    want = set()
+    for x in rows:
+        for y in rows:
+            if x[1] == y[1] and x[2] < y[2]:
+                later, earlier = max(x[3], y[3]), min(x[4], y[4])
+                if later < earlier:
+                    want.add((x[1], x[2], y[2], round((earlier - later).total_seconds(), 6)))
+    got = {(r.bath_no, r.run_number_a, r.run_number_b, round(r.overlap_seconds, 6))
+           for r in overlapping_runs(spark.createDataFrame(rows, BENCH_RUNS)).collect()}
+    assert got == want and len(want) > 50
