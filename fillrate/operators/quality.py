@@ -25,6 +25,7 @@ __all__ = [
     "headers_without_tags", "inverted_runs", "mixed_fixture_runs", "open_periods", "open_runs",
     "over_capacity_runs", "period_label_collisions", "repeated_tag_rows", "runs_outside_calendar",
     "tags_without_header", "unmatched_capacity_tags", "zero_length_periods", "late_header_arrivals",
+    "run_status_mix", "capacity_coverage_by_bench",
 ]
 
 
@@ -189,3 +190,50 @@ def late_header_arrivals(runs: DataFrame, late_after_hours: float = 48.0) -> Dat
             .agg(F.count(F.lit(1)).alias("headers"), F.count(F.when(late, 1)).alias("late_headers"),
                  F.max("delay_hours").alias("max_delay_hours"))
             .withColumn("late_share", F.col("late_headers") / F.col("headers")))
+
+
+def run_status_mix(runs: DataFrame) -> DataFrame:
+    """Per bench and week of the run start: headers by status and how many
+    are still open.
+
+    Runs that never close keep a ``Running`` header and a NULL stop; a bench
+    whose old weeks still carry them has runs stuck in the extract, which
+    the report leaves out.  Statuses compare exactly; anything other than
+    ``Completed`` or ``Running`` (NULL included) counts as ``other_status``.
+    Weeks start on Monday; headers without a start fall in a NULL week.
+    """
+    day = F.to_date("start_time")
+    status = F.col("status")
+    keyed = runs.select("equipment_id", F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7))).alias("week_start"),
+                        "status", "stop_time")
+    return (keyed.groupBy("equipment_id", "week_start")
+            .agg(F.count(F.lit(1)).alias("headers"),
+                 F.count(F.when(status == "Completed", 1)).alias("completed"),
+                 F.count(F.when(status == "Running", 1)).alias("running"),
+                 F.count(F.when(status.isNull() | ~status.isin("Completed", "Running"), 1)).alias("other_status"),
+                 F.count(F.when(F.col("stop_time").isNull(), 1)).alias("open_headers"))
+            .withColumn("running_share", F.col("running") / F.col("headers")))
+
+
+def capacity_coverage_by_bench(tags: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Per bench: loaded tag quantity and the part of it whose (fixture type,
+    product size) has no capacity entry.
+
+    Such a tag gives its run capacity 0 and so productivity 0, so a bench
+    with a large uncovered share reports far less than it loaded; the share
+    says where the lookup needs new rows.  A NULL quantity counts 0; a tag
+    with a NULL key part is uncovered.  The lookup's distinct keys are
+    broadcast after a size check and the per-bench sums are combined on the
+    map side, so a bench carrying most tags is not gathered in one task.
+    """
+    keys = bounded_broadcast(capacity.select("fixture_type", "product_size").distinct()
+                             .withColumn("_known", F.lit(True)))
+    quantity = F.coalesce(F.col("wo_quantity"), F.lit(0).cast("long"))
+    uncovered = F.col("_known").isNull()
+    return (tags.join(keys, ["fixture_type", "product_size"], "left")
+            .groupBy("equipment_id")
+            .agg(F.count(F.lit(1)).alias("tags"), F.sum(quantity).alias("quantity"),
+                 F.count(F.when(uncovered, 1)).alias("uncovered_tags"),
+                 F.sum(F.when(uncovered, quantity).otherwise(F.lit(0).cast("long"))).alias("uncovered_quantity"))
+            .withColumn("uncovered_share",
+                        F.when(F.col("quantity") != 0, F.col("uncovered_quantity") / F.col("quantity"))))

@@ -370,3 +370,12 @@ def merge_run_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_header_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_header_arrivals(read_table(spark, data_dir, "bench_runs"))
+
+
+def run_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.run_status_mix(read_table(spark, data_dir, "bench_runs"))
+
+
+def capacity_coverage_by_bench(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.capacity_coverage_by_bench(read_table(spark, data_dir, "run_tags"),
+                                              read_table(spark, data_dir, "bath_capacity"))

@@ -497,3 +497,26 @@ SELECT site, week_start, COUNT(*) AS headers, COUNT(*) FILTER (WHERE delay_hours
        MAX(delay_hours) AS max_delay_hours,
        (COUNT(*) FILTER (WHERE delay_hours > 48.0))::DOUBLE / COUNT(*) AS late_share
 FROM rows GROUP BY site, week_start"""
+
+RUN_STATUS_MIX_SQL = """
+SELECT equipment_id,
+       CAST(start_time AS DATE) - CAST((dayofweek(start_time) + 6) % 7 AS INTEGER) AS week_start,
+       COUNT(*) AS headers,
+       COUNT(*) FILTER (WHERE status = 'Completed') AS completed,
+       COUNT(*) FILTER (WHERE status = 'Running') AS running,
+       COUNT(*) FILTER (WHERE status IS NULL OR status NOT IN ('Completed', 'Running')) AS other_status,
+       COUNT(*) FILTER (WHERE stop_time IS NULL) AS open_headers,
+       (COUNT(*) FILTER (WHERE status = 'Running'))::DOUBLE / COUNT(*) AS running_share
+FROM bench_runs GROUP BY 1, 2"""
+
+CAPACITY_COVERAGE_BY_BENCH_SQL = """
+WITH keys AS (SELECT DISTINCT fixture_type, product_size FROM bath_capacity),
+t AS (
+  SELECT r.equipment_id, COALESCE(r.wo_quantity, 0) AS q, k.fixture_type IS NULL AS uncovered
+  FROM run_tags r LEFT JOIN keys k ON r.fixture_type = k.fixture_type AND r.product_size = k.product_size
+)
+SELECT equipment_id, COUNT(*) AS tags, SUM(q) AS quantity,
+       COUNT(*) FILTER (WHERE uncovered) AS uncovered_tags,
+       SUM(CASE WHEN uncovered THEN q ELSE 0 END) AS uncovered_quantity,
+       CASE WHEN SUM(q) <> 0 THEN SUM(CASE WHEN uncovered THEN q ELSE 0 END)::DOUBLE / SUM(q) END AS uncovered_share
+FROM t GROUP BY equipment_id"""
