@@ -388,7 +388,7 @@ def work_order_lineage(tags: DataFrame, materialize=None, max_rounds: int = 64)
     """
     keep = materialize or (lambda df: df.checkpoint(eager=True))
     keyed = tags.where(_key_present()).withColumn("run_id", run_id())
-    nodes = keyed.select("run_id", *RUN_KEY).distinct()
+    nodes = keep(keyed.select("run_id", *RUN_KEY).distinct())
     edges = keep(keyed.where(F.col("wo").isNotNull()).select("run_id", "wo").distinct())
     labels = nodes.select("run_id", F.col("run_id").alias("label"))
     for _ in range(max_rounds):
