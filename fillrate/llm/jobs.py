@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillrate.llm import importance, mixing, neighbours, sharding, toxicity, urls
+from fillrate.llm import importance, mixing, near_duplicates, neighbours, sharding, toxicity, urls
 from fillrate.llm.tables import stored
 
 SHARDS = 24
@@ -77,3 +77,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     judged = toxicity.severity(severity_model(spark, data_dir, docs))
     return docs.select("doc_id", judged.alias("judged")).select("doc_id", "judged.severity", "judged.toxic")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))

@@ -21,10 +21,13 @@ from fillrate.llm.tables import stored
 from fillrate.llm.words import Words, text_column, word_blocks
 
 PREFIX_BYTES = (4, 5, 6)
-#: Most features considered and kept, and documents that must hold one.
-CONSIDERED, KEPT, LEAST_DOCUMENTS = 50_000, 2_000, 4
-#: How many standard errors a feature's log odds must lie above 0.
-LEAST_Z = 3.0
+#: Most features considered and kept.
+CONSIDERED, KEPT = 50_000, 2_000
+#: Toxic texts that must hold a feature: so many, and such a share of them.
+LEAST_DOCUMENTS, LEAST_SHARE = 4, 0.01
+#: A feature's odds must be so many times higher in toxic texts, and its log
+#: odds so many standard errors above 0.
+LEAST_ODDS, LEAST_Z = 50.0, 3.0
 
 
 def _features(words: Words) -> list[np.ndarray]:
@@ -79,44 +82,44 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scores[:, None], -50, 50)))
 
 
-def _sparse(words: Words, lookup: _Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, feature and value of each feature in a block, and the share of each
-    text's words that hold any.  A value is 1 and more where the word is frequent."""
-    rows, marked, keys = words.row_of_word(), np.zeros(len(words.hashes), bool), []
+def _sparse(words: Words, lookup: _Lookup) -> tuple[np.ndarray, np.ndarray]:
+    """Row and position of each known feature that the block's texts hold."""
+    rows, keys = words.row_of_word(), []
     for hashes in _features(words):
         at, place = lookup.find(hashes)
-        marked[at] = True
         keys.append(rows[at] * len(lookup.known) + place)
-    keys, n = np.unique(np.concatenate(keys), return_counts=True)
-    size = np.maximum(words.counts, 1)
+    keys = np.unique(np.concatenate(keys))
     row = keys // max(len(lookup.known), 1)
-    density = np.bincount(rows[marked], minlength=words.rows) / size
-    return row, keys - row * len(lookup.known), 1 + np.log1p(100 * n / size[row]), density
+    return row, keys - row * len(lookup.known)
 
 
-def _fit(rows: np.ndarray, at: np.ndarray, values: np.ndarray, grades: np.ndarray, n_features: int,
-         steps: int = 400, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of greatest likelihood, by Adam over all rows at once."""
+def _fit(rows: np.ndarray, at: np.ndarray, grades: np.ndarray, n_features: int, steps: int = 400, rate: float = 0.1,
+         decay: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds of greatest likelihood, by Adam over all rows at
+    once.  Harmless and toxic texts count the same in total.  All features speak
+    for toxicity, so no weight may fall below 0."""
     levels = int(grades.max())
+    share = np.where(grades > 0, 0.5 / max((grades > 0).sum(), 1), 0.5 / max((grades == 0).sum(), 1))
     cuts = np.concatenate([[1.0], np.zeros(levels - 1)])  # the first threshold, then logs of the gaps
-    params = np.concatenate([np.zeros(n_features), cuts])
+    params = np.concatenate([np.ones(n_features), cuts])
     mean, square = np.zeros_like(params), np.zeros_like(params)
     for step in range(1, steps + 1):
         weights, cuts = params[:n_features], params[n_features:]
         gaps = np.exp(cuts[1:])
         edges = np.concatenate([[-np.inf], cuts[0] + np.concatenate([[0.0], np.cumsum(gaps)]), [np.inf]])
-        score = np.bincount(rows, values * weights[at], len(grades))
+        score = np.bincount(rows, weights[at], len(grades))
         with np.errstate(over="ignore"):
             low, high = (1 / (1 + np.exp(score - edges[grades + i])) for i in (0, 1))
         chance = np.maximum(high - low, 1e-12)
-        by_score = (1 - high - low) / len(grades)
-        by_edge = (np.bincount(grades, low * (1 - low) / chance, levels + 2)
-                   - np.bincount(grades + 1, high * (1 - high) / chance, levels + 2))[1:-1] / len(grades)
+        by_score = share * (1 - high - low)
+        by_edge = (np.bincount(grades, share * low * (1 - low) / chance, levels + 2)
+                   - np.bincount(grades + 1, share * high * (1 - high) / chance, levels + 2))[1:-1]
         tail = np.cumsum(by_edge[::-1])[::-1]
-        slope = np.concatenate([np.bincount(at, values * by_score[rows], n_features) + decay * weights,
+        slope = np.concatenate([np.bincount(at, by_score[rows], n_features) + decay * weights,
                                 [tail[0]], tail[1:] * gaps])
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
         params = params - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+        params[:n_features] = np.maximum(params[:n_features], 0)
     cuts = params[n_features:]
     return params[:n_features], cuts[0] + np.concatenate([[0.0], np.cumsum(np.exp(cuts[1:]))])
 
@@ -125,8 +128,8 @@ def fit_severity(labelled: DataFrame, levels: int = 3) -> SeverityModel:
     """Fit the model on ``labelled`` (``text``, ``grade`` from 0, harmless, upwards).
 
     Where the labels know only 0 and 1, texts of grade 1 are spread over
-    ``levels`` grades of equal size by the share of their words that tell toxic
-    texts from harmless ones.  Rows without a grade are left out.  Without
+    ``levels`` grades of about equal size by how many of the features that tell
+    toxic texts from harmless ones they hold.  Rows without a grade are left out.  Without
     texts of both kinds the model gives severity 0 to everything.  The caller
     bounds the number of rows: what they hold of the chosen features is
     gathered to fit the weights.
@@ -134,7 +137,7 @@ def fit_severity(labelled: DataFrame, levels: int = 3) -> SeverityModel:
     labelled = stored(labelled.where(F.col("grade").isNotNull()).select("text", F.col("grade").cast("int").alias("grade")))
     bad, good = labelled.where("grade > 0"), labelled.where("grade <= 0")
     n_bad, n_good = bad.count(), good.count()
-    common = (_documents_per_feature(bad).where(F.col("n") >= LEAST_DOCUMENTS)
+    common = (_documents_per_feature(bad).where(F.col("n") >= max(LEAST_DOCUMENTS, LEAST_SHARE * n_bad))
               .orderBy(F.desc("n"), "feature").limit(CONSIDERED).toArrow())
     if not common.num_rows or not n_good:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(levels, 50.0))
@@ -146,6 +149,7 @@ def fit_severity(labelled: DataFrame, levels: int = 3) -> SeverityModel:
     in_good[np.searchsorted(known, seen.column("feature").to_numpy().view(np.uint64))] = seen.column("n").to_numpy()
     odds = np.log((in_bad + .5) / (n_bad - in_bad + .5)) - np.log((in_good + .5) / (n_good - in_good + .5))
     z = odds / np.sqrt(1 / (in_bad + .5) + 1 / (in_good + .5))
+    z[odds < np.log(LEAST_ODDS)] = 0
     known = np.sort(known[np.argsort(-z, kind="stable")[:min(KEPT, int((z >= LEAST_Z).sum()))]])
     if not len(known):
         return SeverityModel(known, np.zeros(0), np.full(levels, 50.0))
@@ -155,25 +159,19 @@ def fit_severity(labelled: DataFrame, levels: int = 3) -> SeverityModel:
         for batch in batches:
             grades = batch.column(1).to_numpy()
             for words in word_blocks(batch.column(0), PREFIX_BYTES):
-                row, at, values, density = _sparse(words, lookup)
+                row, at = _sparse(words, lookup)
                 parts = np.searchsorted(row, np.arange(words.rows + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(pa.array(parts), pa.array(x)) for x in (at, values)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(grades[words.row:words.row + words.rows]), pa.array(density), *lists],
-                    ["grade", "density", "at", "values"])
+                yield pa.RecordBatch.from_arrays([pa.array(grades[words.row:words.row + words.rows]),
+                                                  pa.ListArray.from_arrays(pa.array(parts), pa.array(at))], ["grade", "at"])
 
     rows = (labelled.select(text_column("text").alias("text"), "grade")
-            .mapInArrow(gather, "grade int, density double, at array<long>, values array<double>").toArrow().combine_chunks())
-    grades, density = rows.column("grade").to_numpy().copy(), rows.column("density").to_numpy()
-    if grades.max() == 1 and levels > 1:
-        toxic = grades == 1
-        steps = np.quantile(density[toxic], np.arange(1, levels) / levels)
-        grades[toxic] += np.searchsorted(steps, density[toxic], "left").astype(grades.dtype)
-        grades = np.unique(grades, return_inverse=True)[1]
-    at, values = (rows.column(c).combine_chunks() for c in ("at", "values"))
-    counts = np.diff(at.offsets.to_numpy())
-    weights, thresholds = _fit(np.repeat(np.arange(len(grades)), counts), at.flatten().to_numpy(),
-                               values.flatten().to_numpy(), np.maximum(grades, 0), len(known))
+            .mapInArrow(gather, "grade int, at array<long>").toArrow().combine_chunks())
+    grades, at = np.maximum(rows.column("grade").to_numpy(), 0), rows.column("at").combine_chunks()
+    held = np.diff(at.offsets.to_numpy())
+    if grades.max() == 1:
+        steps = np.quantile(held[grades == 1], np.arange(1, levels) / levels)
+        grades = np.unique(np.where(grades == 1, 1 + np.searchsorted(steps, held, "left"), 0), return_inverse=True)[1]
+    weights, thresholds = _fit(np.repeat(np.arange(len(grades)), held), at.flatten().to_numpy(), grades, len(known))
     return SeverityModel(known, weights, thresholds)
 
 
@@ -185,8 +183,8 @@ def severity(model: SeverityModel, text: str = "text") -> Column:
     def judge(texts: pa.Array) -> pa.Array:
         lookup, score = _Lookup(model.features), np.zeros(len(texts))
         for words in word_blocks(texts, PREFIX_BYTES):
-            row, at, values, _ = _sparse(words, lookup)
-            score[words.row:words.row + words.rows] = np.bincount(row, values * model.weights[at], words.rows)
+            row, at = _sparse(words, lookup)
+            score[words.row:words.row + words.rows] = np.bincount(row, model.weights[at], words.rows)
         chances = model.chances(score)
         return pa.StructArray.from_arrays([pa.array(chances.sum(1)), pa.array(chances[:, 0] >= 0.5)],
                                           ["severity", "toxic"])
