@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillrate.llm import importance, mixing, near_duplicates, neighbours, sharding, toxicity, urls
+from fillrate.llm import (decontamination, importance, lines, mixing, near_duplicates, neighbours, sharding, toxicity,
+                          urls)
 from fillrate.llm.tables import stored
 
 SHARDS = 24
@@ -82,3 +83,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold an item of the benchmark, with the item and the evidence."""
+    return decontamination.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because other documents share them,
+    and the digest of what is left."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return lines.LineIndex.build(docs).clean(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
