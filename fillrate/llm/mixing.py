@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fillrate.llm.tables import join_lookup, stored, uniform
 from fillrate.llm.words import text_column, word_blocks
@@ -22,7 +23,7 @@ KEY_BINS = 512
 PLAN = ["source_size", "target", "_passes", "_cut"]
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def _quality(texts: pa.Array) -> pa.Array:
     out = np.full(len(texts), 0.05)
     for words in word_blocks(texts):
@@ -43,7 +44,7 @@ def quality_weight(text: str = "text") -> Column:
     return _quality(text_column(text))
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(T.LongType())
 def _word_count(texts: pa.Array) -> pa.Array:
     texts = texts.cast(pa.large_binary())
     n = len(texts)

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fillrate.llm.tables import stored
 from fillrate.llm.words import mix, text_column, word_blocks
@@ -95,7 +96,7 @@ def signatures(docs: DataFrame, bands: int, rows: int, words: int = SHINGLE_WORD
     return docs.select("doc_id", sign(text_column("text")).alias("s")).select("doc_id", "s.*")
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def _jaccard(one: pa.Array, other: pa.Array) -> pa.Array:
     out = []
     for a, b in zip(one, other, strict=True):
