@@ -22,13 +22,16 @@ from fillrate.llm.tables import stored
 from fillrate.llm.words import Words, text_column, word_blocks
 
 PASSAGE_WORDS = 32
-DIMENSIONS, OVERSAMPLED = 128, 150
+DIMENSIONS, OVERSAMPLED = 64, 80
 COSINE = 0.4
+#: Share of an item's less common words that must be in a candidate passage;
+#: less for items that are longer than ``PASSAGE_WORDS``.
+SHARED = 0.4
 #: Share of an item's words found in order that proves a leak by itself, and
 #: the share that is enough if the answer is there too.
 VERBATIM, REWORDED, ANSWERED = 0.8, 0.6, 0.8
 #: Words in more than this share of passages don't tell them apart.
-COMMON = 0.05
+COMMON = 0.01
 #: Benchmark items handled at once; more are searched in several turns.
 ITEMS = 20_000
 CHUNK_ROWS = 512
@@ -132,13 +135,13 @@ def latent_space(docs: DataFrame, terms: np.ndarray, dimensions: int = DIMENSION
     counted = _sums(docs, (len(terms) + 1, 1), count)[:, 0]
     n, held = counted[-1], counted[:-1]
     weights = np.where(held <= max(COMMON * n, 1), np.log((n + 1) / (held + 1)) + 1e-9, 0)
-    random = np.random.default_rng(5).standard_normal((len(terms), OVERSAMPLED)) / np.sqrt(OVERSAMPLED)
+    random = np.random.default_rng(5).standard_normal((len(terms), OVERSAMPLED), np.float32)
 
     def multiply(total: np.ndarray, words: Words) -> None:
         passage, term, n = _Terms(terms, weights).find(words)
         if not len(term):
             return
-        value = n * weights[term]
+        value = (n * weights[term]).astype(np.float32)
         starts = np.flatnonzero(np.diff(passage, prepend=-1))
         sizes = np.diff(np.append(starts, len(passage)))
         value /= np.repeat(np.sqrt(np.add.reduceat(value ** 2, starts)), sizes)
@@ -171,7 +174,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _search(words: Words, known: _Terms, space: np.ndarray, items: Benchmark, places: np.ndarray) -> Iterator[tuple]:
+def _search(words: Words, known: _Terms, space: np.ndarray, items: Benchmark, places: np.ndarray,
+            telling: list[np.ndarray]) -> Iterator[tuple]:
     """Row, item, first word, cosine, overlap and answer share of the block's leaks."""
     passage, term, n = known.find(words)
     begins = passages(words)
@@ -185,10 +189,21 @@ def _search(words: Words, known: _Terms, space: np.ndarray, items: Benchmark, pl
     best: dict[tuple, tuple] = {}
     for lo in range(0, len(vectors) - 1, 4096):
         # short items fill much of one passage, longer ones most of two side by side
-        one, after = vectors[lo:-1][:4096], vectors[lo + 1:][:4096]
-        two = one + np.where(last[lo:-1][:4096, None], 0, after)
-        cosines = np.maximum(_unit(one) @ places.T, _unit(two) @ places.T)
-        for w, i in zip(*np.nonzero(cosines >= COSINE), strict=True):
+        one, after, alone = vectors[lo:-1][:4096], vectors[lo + 1:][:4096], last[lo:-1][:4096]
+        two = one + np.where(alone[:, None], 0, after)
+        cosines = np.maximum(places @ _unit(one).T, places @ _unit(two).T)
+        held = np.zeros((len(one) + 1, len(known.terms)), bool)
+        inside = slice(*np.searchsorted(passage, [lo, lo + len(held)]))
+        held[passage[inside] - lo, term[inside]] = True
+        near_items, near_windows = np.nonzero(cosines >= COSINE)
+        parts = np.searchsorted(near_items, np.arange(len(places) + 1))
+        chosen = []
+        for i in np.flatnonzero(np.diff(parts)):
+            w = near_windows[parts[i]:parts[i + 1]]
+            shared = held[w[:, None], telling[i]] | held[w[:, None] + 1, telling[i]] & ~alone[w, None]
+            least = SHARED * min(1, PASSAGE_WORDS / len(items.words[i])) * len(telling[i])
+            chosen += [(x, i) for x in w[shared.sum(1) >= least]]
+        for w, i in chosen:
             item, answer = items.words[i], items.answers[i]
             row = int(np.searchsorted(begins, lo + w, "right")) - 1
             at = (lo + int(w) - begins[row]) * PASSAGE_WORDS
@@ -200,7 +215,7 @@ def _search(words: Words, known: _Terms, space: np.ndarray, items: Benchmark, pl
                 continue
             answered = common_subsequence(answer, near) / max(len(answer), 1)
             if overlap >= VERBATIM or answered >= ANSWERED:
-                found = overlap, answered, float(cosines[w, i]), int(at)
+                found = overlap, answered, float(cosines[i, w]), int(at)
                 best[row, int(i)] = max(best.get((row, int(i)), found), found)
     for (row, i), (overlap, answered, cosine, at) in best.items():
         yield words.row + row, i, at, cosine, overlap, answered
@@ -212,7 +227,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  Returns ``doc_id``, ``item_id``, ``word`` (about where, counted
     from 0), ``cosine``, ``overlap`` and ``answered``.  Null and empty texts hold
-    nothing and are held by none.  Rows of equal ``doc_id`` are judged one by one.
+    nothing and are held by none, and items of nothing but common words are not
+    looked for.  Rows of equal ``doc_id`` are judged one by one.
     """
     spark, found = docs.sparkSession, None
     turns = max(1, -(-benchmark.count() // ITEMS))
@@ -226,14 +242,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         places = np.zeros((len(items.ids), space.shape[1]), np.float32)
         for i, item in enumerate(items.words):
             places[i] = space[np.searchsorted(items.terms, item)].sum(0)
-        sent = spark.sparkContext.broadcast((items, space, _unit(places)))
+        used = np.abs(space).sum(1) > 0
+        telling = [np.unique(at[used[at]]) for at in (np.searchsorted(items.terms, item) for item in items.words)]
+        sent = spark.sparkContext.broadcast((items, space, _unit(places), telling))
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            items, space, places = sent.value
+            items, space, places, telling = sent.value
             known = _Terms(items.terms, np.abs(space).sum(1))
             for batch in batches:
                 ids = batch.column(0)
-                leaks = [x for words in word_blocks(batch.column(1)) for x in _search(words, known, space, items, places)]
+                leaks = [x for words in word_blocks(batch.column(1)) for x in _search(words, known, space, items, places, telling)]
                 columns = list(zip(*leaks, strict=True)) or [()] * 6
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(columns[0], pa.int64())), pa.array([items.ids[i] for i in columns[1]], pa.int64()),
