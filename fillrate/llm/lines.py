@@ -210,7 +210,8 @@ class LineIndex:
                 zip(*out, strict=True) if out else ((), (), ()), (pa.string(), pa.int64(), pa.int64()), strict=True)],
                 ["text", "n_lines", "n_dropped"])
 
-        return (docs.join(stored(drops), "doc_id", "left").withColumn("_clean", remove("text", "_keys"))
+        # the lists grow with the documents, so both are shuffled whatever their size
+        return (docs.join(stored(drops).hint("merge"), "doc_id", "left").withColumn("_clean", remove("text", "_keys"))
                 .withColumns({c: F.col(f"_clean.{c}") for c in ("text", "n_lines", "n_dropped")}).drop("_clean", "_keys"))
 
 
