@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fillrate.llm.tables import stored
-from fillrate.llm.words import mix, text_column, word_blocks
+from fillrate.llm.words import Words, mix, text_column, word_blocks
 from fillrate.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -62,38 +63,39 @@ def signatures(docs: DataFrame, bands: int, rows: int, words: int = SHINGLE_WORD
     factors = draw.integers(1, 1 << 32, bands * rows, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
     shifts = draw.integers(0, 1 << 32, bands * rows, dtype=np.uint64).astype(np.uint32)
 
-    @F.arrow_udf("size int, digest binary, bands array<long>, shingles binary")
-    def sign(texts: pa.Array) -> pa.Array:
-        sizes, digests, keys, sets = [], [], [], []
-        for block in word_blocks(texts):
-            runs, first = block.ngrams(words)
-            row = np.repeat(np.arange(block.rows, dtype=np.uint64), np.diff(first))
-            both = np.unique(row << np.uint64(32) | runs >> np.uint64(32))
-            for r in np.flatnonzero(block.counts == 0):
-                mark = texts[block.row + int(r)].as_py().strip()
-                if mark:
-                    code = int.from_bytes(hashlib.md5(mark.encode()).digest()[:4], "little")
-                    both = np.append(both, np.uint64(int(r) << 32 | code))
-            both.sort()
-            starts = np.searchsorted(both, np.arange(block.rows + 1, dtype=np.uint64) << np.uint64(32))
-            shingles, counts = both.astype(np.uint32), np.diff(starts)
-            full = np.flatnonzero(counts)
-            band_keys = np.zeros((len(full), bands), np.uint64)
-            for i in range(bands * rows if len(full) else 0):
-                least = np.minimum.reduceat(shingles * factors[i] + shifts[i], starts[full])
-                band_keys[:, i // rows] = mix(band_keys[:, i // rows] + least + np.uint64(i + 1))
-            keys_of = dict(zip(full.tolist(), band_keys.view(np.int64), strict=True))
-            for r in range(block.rows):
-                held = shingles[starts[r]:starts[r + 1]].tobytes()
-                sizes.append(int(counts[r]))
-                digests.append(hashlib.md5(held).digest())
-                keys.append(keys_of.get(r, np.zeros(0, np.int64)))
-                sets.append(held)
-        return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
-             pa.array(sets, pa.binary())], ["size", "digest", "bands", "shingles"])
-
-    return docs.select("doc_id", sign(text_column("text")).alias("s")).select("doc_id", "s.*")
+    def sign(ids: pa.Array, texts: pa.Array, block: Words) -> pa.RecordBatch:
+        runs, first = block.ngrams(words)
+        row = np.repeat(np.arange(block.rows, dtype=np.uint64), np.diff(first))
+        both = np.unique(row << np.uint64(32) | runs >> np.uint64(32))
+        for r in np.flatnonzero(block.counts == 0):
+            mark = texts[block.row + int(r)].as_py().strip()
+            if mark:
+                code = int.from_bytes(hashlib.md5(mark.encode()).digest()[:4], "little")
+                both = np.append(both, np.uint64(int(r) << 32 | code))
+        both.sort()
+        starts = np.searchsorted(both, np.arange(block.rows + 1, dtype=np.uint64) << np.uint64(32))
+        shingles, counts = both.astype(np.uint32), np.diff(starts)
+        full = np.flatnonzero(counts)
+        keys = np.zeros((len(full), bands), np.uint64)
+        for i in range(bands * rows if len(full) else 0):
+            least = np.minimum.reduceat(shingles * factors[i] + shifts[i], starts[full])
+            keys[:, i // rows] = mix(keys[:, i // rows] + least + np.uint64(i + 1))
+        data = pa.py_buffer(shingles.tobytes())
+        sets = pa.Array.from_buffers(pa.binary(), block.rows, [None, pa.py_buffer((starts * 4).astype(np.int32)), data])
+        digests = [hashlib.md5(x.as_buffer()).digest() for x in sets]
+        offsets = np.concatenate([[0], np.cumsum((counts > 0) * bands)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64).ravel()))
+        return pa.RecordBatch.from_arrays(
+            [ids.slice(block.row, block.rows), pa.array(counts.astype(np.int32)), pa.array(digests, pa.binary()), lists, sets],
+            ["doc_id", "size", "digest", "bands", "shingles"])
+
+    def sign_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in word_blocks(batch.column(1)):
+                yield sign(batch.column(0), batch.column(1), block)
+
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_column("text").alias("text"))
+            .mapInArrow(sign_all, "doc_id long, size int, digest binary, bands array<long>, shingles binary"))
 
 
 @F.arrow_udf(T.DoubleType())
