@@ -2,7 +2,7 @@
 
 A word is a run of ASCII letters, digits and underscores and of any non-ASCII
 characters; everything else separates words.  Texts are read as the UTF-8
-bytes Arrow holds, in blocks of two megabytes, so memory stays bounded by
+bytes Arrow holds, in blocks of half a megabyte, so memory stays bounded by
 the block or by the longest single text.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 # 0: between words, 1: part of a word, 2: punctuation
