@@ -6,9 +6,10 @@ in a bucket.  Every proposed pair is verified on the full sets.  Documents with
 equal sets form one class of copies beforehand, so copies cost nothing.
 
 A bucket of many similar texts would hold a square number of pairs.  There each
-text is first compared with the bucket's leader.  What that links is one group.
-Only texts of a bucket that are still apart are then compared with all others
-they are apart from, so no link between two groups is missed.
+text is first compared with the bucket's leader and then, if it is still apart
+from others there, with the text that has most links.  What is apart after that
+is compared with every text that shares a rare enough word run, a condition that
+similar texts always meet.  So no link between two groups is missed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,7 +115,47 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     """The pairs ``a``, ``b`` whose full sets overlap by ``similarity`` or more."""
     pairs = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_one")), "a")
     pairs = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_other")), "b")
-    return pairs.select("a", "b", _jaccard("_one", "_other").alias("similarity")).where(F.col("similarity") >= similarity)
+    return (pairs.select("a", "b", _jaccard("_one", "_other").alias("similarity"))
+            .where(F.col("similarity") >= similarity).dropDuplicates(["a", "b"]))
+
+
+def _apart(large: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts of the buckets that still hold several groups, with their group
+    (``component``) and the one that most texts of the bucket are in (``main``)."""
+    placed = stored(large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                    .withColumn("component", F.coalesce("component", "doc_id")))
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                     F.count("*").alias("parts"))
+    return placed.join(stored(main.where("parts > 1").drop("parts")), "band")
+
+
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _runs(sets: pa.Array) -> pa.Array:
+    return pa.array([np.frombuffer(x.as_buffer(), np.int32) for x in sets], pa.list_(pa.int32()))
+
+
+def _sharing_rare_runs(apart: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts from different groups that may still be similar, at least
+    one of them outside its bucket's main group.
+
+    Sort the word runs of both texts in one order.  If the sets overlap enough,
+    the first run they share stands near the start of both, or too much would
+    differ before it.  With the rarest runs first, a text that has enough runs
+    of its own meets no other at all.
+    """
+    texts = stored(apart.groupBy("doc_id").agg(F.first("size").alias("size"), F.first("component").alias("component"),
+                                               F.max(F.col("component") != F.col("main")).alias("outside")))
+    runs = stored(texts.join(sets, "doc_id").select("doc_id", F.explode(_runs("shingles")).alias("run")))
+    held = stored(runs.groupBy("run").agg(F.count("*").alias("held")))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("held", "run"))
+    first = stored(runs.join(held, "run").withColumn("place", place).join(texts, "doc_id")
+                   .where((F.col("held") > 1) & (F.col("place") <= (1 - similarity) * F.col("size") + 1.001)))
+    other = first.select("run", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "component", "place")])
+    differ = (F.col("size") + F.col("size_b")) * similarity / (1 + similarity) - 1.001
+    return (first.where("outside").join(other, "run").where("component <> component_b")
+            .where((F.col("size") - F.col("place") >= differ) & (F.col("size_b") - F.col("place_b") >= differ))
+            .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
@@ -125,8 +166,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     ``class_id``, the smallest ``doc_id`` among them.  ``links`` counts the
     documents that were found similar to this one by direct comparison, its
     copies included; in groups of many different texts not all pairs are
-    compared.  Blank and null texts resemble nothing.  ``doc_id`` must be
-    unique; rows without one are left out, as nothing can name them.
+    compared.  Blank and null texts resemble nothing.  Rows that share a
+    ``doc_id`` count as one document but get a result each; rows without one are
+    left out, as nothing can name them.
     """
     bands, rows = choose_bands(similarity, recall)
     signed = stored(signatures(docs.where(F.col("doc_id").isNotNull()), bands, rows, words))
@@ -147,25 +189,25 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     pairs = stored(to_leader.unionByName(in_small.drop("band")).where("doc_id <> b").where(alike).select(*ordered).distinct())
     sets = filled.select("doc_id", "shingles")
     links = stored(_verified(pairs, sets, similarity))
-
     groups = connected_components(links.select("a", "b"), stored)
-    large = (members.where(F.col("texts") > SMALL_BUCKET).select("band", "doc_id", "size")
-             .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .withColumn("component", F.coalesce("component", "doc_id")))
-    large = stored(large)
-    parts = large.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = stored(parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                            F.count("*").alias("parts")).where("parts > 1").drop("parts"))
-    apart = large.join(main, "band")
-    outside = apart.where("component <> main").select(
-        "band", F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b"))
-    missing = (apart.join(outside, "band").where("component <> component_b").where(alike).select(*ordered).distinct()
-               .join(pairs, ["a", "b"], "left_anti"))
-    more = stored(_verified(missing, sets, similarity))
-    links = links.unionByName(more)
-    if not more.isEmpty():
-        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(known.unionByName(more.select("a", "b")), stored)
+
+    large = members.where(F.col("texts") > SMALL_BUCKET).select("band", "doc_id", "size")
+    apart = stored(_apart(large, groups))
+    ends = links.select(F.col("a").alias("doc_id")).unionByName(links.select(F.col("b").alias("doc_id")))
+    known = stored(ends.groupBy("doc_id").agg(F.count("*").alias("links")))
+    hubs = stored(apart.join(known, "doc_id").groupBy("band").agg(F.max_by(
+        F.struct(F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b")),
+        F.struct("links", "doc_id")).alias("hub")))
+    to_hub = (apart.join(hubs, "band").select("doc_id", "size", "component", "hub.*")
+              .where("component <> component_b").where(alike).select(*ordered).distinct())
+    for find in (lambda: to_hub, lambda: _sharing_rare_runs(_apart(large, groups), sets, similarity)):
+        new = stored(find().join(pairs, ["a", "b"], "left_anti"))
+        pairs = pairs.unionByName(new)
+        more = stored(_verified(new, sets, similarity))
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = connected_components(joined.unionByName(more.select("a", "b")), stored)
 
     ends = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     linked = (ends.join(texts.withColumnRenamed("doc_id", "b"), "b").groupBy("a").agg(F.sum("copies").alias("linked")))
@@ -180,6 +222,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without near duplicates: of each group the smallest ``doc_id``
-    stays, and so does every row without a ``doc_id``."""
-    extra = near_duplicates(docs, similarity).where("class_id <> doc_id").select("doc_id")
-    return docs.join(stored(extra), "doc_id", "left_anti")
+    stays, and so does every row without a ``doc_id``.
+
+    Rows that repeat both ``doc_id`` and ``text`` count as one document.  A
+    ``doc_id`` with several texts names none of them, so they all stay.
+    """
+    text = F.xxhash64("text")
+    repeated = stored(docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+                      .agg(F.count("*").alias("rows"), (F.min(text) != F.max(text)).alias("several")).where("rows > 1"))
+    groups = near_duplicates(docs.join(repeated.where("several"), "doc_id", "left_anti"), similarity)
+    extra = stored(groups.where("class_id <> doc_id").select("doc_id").distinct())
+    again = repeated.select("doc_id").join(extra, "doc_id", "left_anti")
+    return (docs.join(stored(extra.union(again)), "doc_id", "left_anti")
+            .unionByName(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])))
