@@ -33,7 +33,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return mixing.repeat_documents(mixing.mix_sources(docs)).select(*docs.columns)
+    whole = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("_document"))
+    return mixing.repeat_documents(mixing.mix_sources(whole)).select("_document.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_documents(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
     """Up to ``rows`` labelled documents, picked by a hash of their id."""
     chosen = labels.where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return docs.join(F.broadcast(chosen), "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
