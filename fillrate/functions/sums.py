@@ -1,32 +1,15 @@
-"""Order-independent sums of doubles.
+"""Sums of doubles that don't depend on the order of the terms.
 
-A plain floating-point SUM depends on the order in which partitions combine,
-so the same report rerun on a different cluster layout can differ in the last
-bits.  Productivity sums are therefore taken in fixed point: each term is
-rounded to 1e-12 and summed as a 64-bit integer, which is exact and
-associative, then scaled back once.  The rounding error is at most 5e-13 per
-term.  Overflow (sums beyond about 9.2 million) raises under ANSI mode rather
-than wrapping.
+A plain floating-point sum depends on how partitions combine, so the same
+report on another cluster layout can differ in the last bits.  Decimal sums
+are exact: each term is rounded to 1e-12, and totals up to 1e26 fit.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCALE = 1e12
-
-
-def fixed_point(x) -> Column:
-    """The term ``x`` as an integer count of 1e-12 units."""
-    x = F.col(x) if isinstance(x, str) else x
-    return F.floor(x * SCALE + 0.5).cast("long")
-
 
 def stable_sum(x) -> Column:
     """Aggregate: reproducible double sum of ``x`` (NULL terms are skipped)."""
-    return F.sum(fixed_point(x)).cast("double") / SCALE
-
-
-def stable_total(fixed_sum) -> Column:
-    """Scale an already aggregated fixed-point sum back to a double."""
-    fixed_sum = F.col(fixed_sum) if isinstance(fixed_sum, str) else fixed_sum
-    return fixed_sum.cast("double") / SCALE
+    x = F.col(x) if isinstance(x, str) else x
+    return F.sum(x.cast("decimal(38,12)")).cast("double")

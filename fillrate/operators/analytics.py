@@ -9,11 +9,14 @@ whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillrate.functions import micros_of, minutes_between, period_id, run_id, stable_sum
 from fillrate.operators.broadcast import bounded_broadcast
+from fillrate.operators.components import connected_components
 from fillrate.operators.intervals import overlap_join
 from fillrate.operators.periods import closed_periods, reporting_periods
 from fillrate.operators.runs import run_totals, valid_runs
@@ -350,7 +353,7 @@ def bath_occupancy_minutes(runs: DataFrame, timeline: DataFrame) -> DataFrame:
     """
     valid = valid_runs(runs).where(_key_present()).select(*RUN_KEY, "start_time", "stop_time")
     periods = (closed_periods(reporting_periods(timeline))
-               .select("period_type", "period_start", "period_end").distinct())
+               .where("period_end > period_start").select("period_type", "period_start", "period_end").distinct())
     pairs = overlap_join(valid, periods, "start_time", "stop_time", "period_start", "period_end")
     cs = F.greatest(micros_of("start_time"), micros_of("period_start"))
     ce = F.least(micros_of("stop_time"), micros_of("period_end"))
@@ -374,39 +377,20 @@ def bath_occupancy_minutes(runs: DataFrame, timeline: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ work-order lineage
 
-def work_order_lineage(tags: DataFrame, materialize=None, max_rounds: int = 64) -> DataFrame:
+def work_order_lineage(tags: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected components of runs linked through shared work orders.
 
-    Runs and work orders form a bipartite graph (never all run pairs of a
-    work order).  Each round every run takes the smallest label among the
-    runs sharing one of its work orders, then jumps to its label's label
-    (pointer jumping), which shortens long chains of split lots quickly.
-    Labels are run ids; at the fixpoint every run carries the smallest run id
-    of its component.  ``materialize`` (DataFrame -> DataFrame) stores each
-    round's labels and returns them read back, which cuts the lineage; by
-    default ``DataFrame.checkpoint`` is used.
+    Runs and work orders form a graph with a link from each run to its work
+    orders, never between all runs of a work order.  A component is named after
+    its smallest run id; work orders sort after all run ids.  ``stored`` writes
+    a table and reads it back.
     """
-    keep = materialize or (lambda df: df.checkpoint(eager=True))
     keyed = tags.where(_key_present()).withColumn("run_id", run_id())
-    nodes = keep(keyed.select("run_id", *RUN_KEY).distinct())
-    edges = keep(keyed.where(F.col("wo").isNotNull()).select("run_id", "wo").distinct())
-    labels = nodes.select("run_id", F.col("run_id").alias("label"))
-    for _ in range(max_rounds):
-        wo_min = edges.join(labels, "run_id").groupBy("wo").agg(F.min("label").alias("wo_label"))
-        hop = edges.join(wo_min, "wo").groupBy("run_id").agg(F.min("wo_label").alias("hop"))
-        stepped = (labels.join(hop, "run_id", "left")
-                   .select("run_id", F.col("label").alias("prev"),
-                           F.least("label", F.coalesce("hop", "label")).alias("label")))
-        parent = stepped.select(F.col("run_id").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (stepped.join(parent, stepped.label == parent._p, "left")
-                  .select("run_id", "prev", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        jumped = keep(jumped)
-        changed = jumped.where(F.col("label") != F.col("prev")).limit(1).count()
-        labels = jumped.select("run_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"work-order lineage did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_runs"))
-    return (nodes.join(labels, "run_id").join(sizes, "label")
-            .select(*RUN_KEY, "run_id", F.col("label").alias("component"), "component_runs"))
+    nodes = stored(keyed.select("run_id", *RUN_KEY).distinct())
+    order = F.concat(F.lit("\U0010ffff"), F.col("wo").cast("string"))
+    links = keyed.select(F.col("run_id").alias("a"), F.coalesce(order, "run_id").alias("b"))
+    parts = (connected_components(links, stored).join(nodes, F.col("node") == F.col("run_id"))
+             .select(*RUN_KEY, "run_id", "component"))
+    parts = stored(parts)
+    sizes = stored(parts.groupBy("component").agg(F.count(F.lit(1)).alias("component_runs")))
+    return parts.join(sizes, "component").select(*RUN_KEY, "run_id", "component", "component_runs")

@@ -28,14 +28,12 @@ def reporting_periods(timeline: DataFrame) -> DataFrame:
     ``period_end`` is the next start of the identical type (so 'Shiftly '
     with a trailing space is a calendar of its own), NULL for the last one;
     rows sharing a start end at that start, except the last of them in
-    (year, interval, name) order.  A row without a start has no end.  ``period_minutes``
+    (year, interval, name) order.  Rows without a start come before all others.  ``period_minutes``
     counts minute boundaries crossed.
     """
-    # NULL starts sort last so they neither end a period nor get an end;
-    # ties on the start are broken by the remaining columns so the one row
+    # Ties on the start are broken by the remaining columns so the one row
     # of a tie that reaches the next start is always the same.
-    w = Window.partitionBy("period_type").orderBy(
-        *[F.col(c).asc_nulls_last() for c in ("period_start", "period_year", "period_interval", "period_name")])
+    w = Window.partitionBy("period_type").orderBy("period_start", "period_year", "period_interval", "period_name")
     periods = (timeline
                .withColumn("period_end", F.lead("period_start").over(w))
                .withColumn("period_minutes", minutes_between("period_start", "period_end"))

@@ -318,7 +318,7 @@ def work_order_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of runs linked by work orders; each round's labels are a
     stored table in the shared folder."""
     store = job_store(spark, "lineage", data_dir)
-    return analytics.work_order_lineage(read_table(spark, data_dir, "run_tags"), materialize=store.scratch)
+    return analytics.work_order_lineage(read_table(spark, data_dir, "run_tags"), store.scratch)
 
 
 # ---------------------------------------------------------------- extracts
@@ -360,12 +360,10 @@ def report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- current state
 
 def merge_run_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the header table into the current-state run table (latest
-    extract wins); loading the same table again changes nothing."""
-    store = job_store(spark, "current_headers", data_dir)
-    store.append("header_partials", headers.header_partials(read_table(spark, data_dir, "bench_runs")),
-                 batch="bench_runs")
-    return headers.merge_header_partials(store.read("header_partials"))
+    """Bring the stored table of current headers up to date with all header
+    rows, the latest extract winning; without new rows it stays the same."""
+    return job_store(spark, "current_headers", data_dir).replace(
+        "run_headers", headers.merge_run_headers(read_table(spark, data_dir, "bench_runs")))
 
 
 def late_header_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each batch job returns.
 
 The tests run these over the same Parquet tables, registered as views under
-their table names, and compare the results with the Spark jobs.  They are
-written as directly as possible -- the run-period allocation, for one, is
-four plain joins and a UNION ALL -- so they check the Spark plans rather
-than repeat them.  Productivity sums use the same fixed-point rounding as
-:mod:`fillrate.functions.sums` so both sides agree to the last bit.
+their table names, and compare the results with the Spark jobs.
 """
 
 # Run productivity per run key: tags paired with every capacity row of equal
@@ -31,28 +27,19 @@ prod AS (
 
 _PERIODS_CTE = """
 labelled AS (
-  SELECT *,
-    CASE WHEN period_type = 'Monthly' THEN 'Month ' || CAST(period_interval AS VARCHAR) || ' | ' || CAST(period_year AS VARCHAR)
-         WHEN period_type = 'Shiftly' AND period_start <= CAST(CAST(period_start AS DATE) AS TIMESTAMP) + INTERVAL 7 HOUR
-           THEN strftime(period_start, '%Y.%m.%d') || ' AM'
-         WHEN period_type = 'Shiftly' AND period_start > CAST(CAST(period_start AS DATE) AS TIMESTAMP) + INTERVAL 7 HOUR
-           THEN strftime(period_start, '%Y.%m.%d') || ' PM'
-         WHEN period_type = 'Weekly' THEN trim(period_name) || ' | ' || CAST(period_year AS VARCHAR)
-    END AS period_id
+  SELECT *, CASE period_type
+      WHEN 'Shiftly' THEN strftime(period_start, '%Y.%m.%d') || if(period_start::TIME <= TIME '07:00:00', ' AM', ' PM')
+      WHEN 'Weekly' THEN trim(period_name) || ' | ' || period_year
+      WHEN 'Monthly' THEN 'Month ' || period_interval || ' | ' || period_year END AS period_id
   FROM report_timeline
 ),
-periods AS (
-  SELECT period_id, period_start,
-         lead(period_start) OVER (PARTITION BY period_type ORDER BY period_start NULLS LAST, period_year NULLS LAST,
-                                  period_interval NULLS LAST, period_name NULLS LAST) AS period_end,
-         period_type, period_year, period_interval, period_name
-  FROM labelled
-),
 rp AS (
-  SELECT period_id, period_start, period_end,
-         date_diff('minute', period_start, period_end)::BIGINT AS period_minutes,
+  SELECT period_id, period_start, next_start AS period_end,
+         date_diff('minute', period_start, next_start)::BIGINT AS period_minutes,
          period_type, period_year, period_interval, period_name
-  FROM periods
+  FROM (SELECT *, lead(period_start) OVER (PARTITION BY period_type ORDER BY period_start NULLS FIRST,
+                    period_year NULLS FIRST, period_interval NULLS FIRST, period_name NULLS FIRST) AS next_start
+        FROM labelled)
 )"""
 
 _DETAILS_CTE = """
@@ -64,39 +51,38 @@ details AS (
   WHERE r.stop_time >= r.start_time
 )"""
 
-_ALLOC_SELECT = """
-  SELECT rp.period_id, rp.period_start, rp.period_end, rp.period_minutes, d.run_id, d.equipment_id,
-         d.bath_no, d.run_number, d.quantity, d.productivity, d.start_time, d.stop_time,
-         date_diff('minute', d.start_time, d.stop_time)::BIGINT AS run_minutes,
-         '{label}' AS overlap_type, date_diff('minute', {lo}, {hi})::BIGINT AS contributing_minutes
-  FROM rp JOIN details d ON {cond}"""
-
-_ALLOCATIONS_CTE = "\nallocations AS (" + "\n  UNION ALL".join([
-    _ALLOC_SELECT.format(label="Full Run", lo="d.start_time", hi="d.stop_time",
-                         cond="d.start_time BETWEEN rp.period_start AND rp.period_end "
-                              "AND d.stop_time BETWEEN rp.period_start AND rp.period_end"),
-    _ALLOC_SELECT.format(label="Partial Run. Start in Period", lo="d.start_time", hi="rp.period_end",
-                         cond="d.start_time BETWEEN rp.period_start AND rp.period_end "
-                              "AND d.stop_time NOT BETWEEN rp.period_start AND rp.period_end"),
-    _ALLOC_SELECT.format(label="Partial Run. End in Period", lo="rp.period_start", hi="d.stop_time",
-                         cond="d.stop_time BETWEEN rp.period_start AND rp.period_end "
-                              "AND d.start_time NOT BETWEEN rp.period_start AND rp.period_end"),
-    _ALLOC_SELECT.format(label="Full Reporting Period", lo="rp.period_start", hi="rp.period_end",
-                         cond="rp.period_start BETWEEN d.start_time AND d.stop_time "
-                              "AND rp.period_end BETWEEN d.start_time AND d.stop_time"),
-]) + "\n)"
+# A run and a period that touch give one row for each case that holds.
+_ALLOCATIONS_CTE = """
+touching AS (
+  SELECT *, unnest(list_filter([
+      {'overlap_type': 'Full Run', 'holds': start_time >= period_start AND stop_time <= period_end,
+       'since': start_time, 'until': stop_time},
+      {'overlap_type': 'Partial Run. Start in Period', 'holds': start_time >= period_start AND stop_time > period_end,
+       'since': start_time, 'until': period_end},
+      {'overlap_type': 'Partial Run. End in Period', 'holds': start_time < period_start AND stop_time <= period_end,
+       'since': period_start, 'until': stop_time},
+      {'overlap_type': 'Full Reporting Period', 'holds': start_time <= period_start AND stop_time >= period_end,
+       'since': period_start, 'until': period_end}], lambda c: c.holds), max_depth := 2)
+  FROM details, rp WHERE start_time <= period_end AND stop_time >= period_start
+),
+allocations AS (
+  SELECT period_id, period_start, period_end, period_minutes, run_id, equipment_id, bath_no, run_number, quantity,
+         productivity, start_time, stop_time, date_diff('minute', start_time, stop_time)::BIGINT AS run_minutes,
+         overlap_type, date_diff('minute', since, until)::BIGINT AS contributing_minutes
+  FROM touching
+)"""
 
+# A run counts in a period by the share of the period's minutes that it fills.
 _WEIGHTED_CTE = """
 weighted AS (
-  SELECT run_id, equipment_id, bath_no, period_id, productivity, quantity,
-         contributing_minutes::DOUBLE / period_minutes::DOUBLE AS weighting,
-         contributing_minutes::DOUBLE / period_minutes::DOUBLE * productivity AS weighted_productivity
-  FROM allocations
+  SELECT run_id, equipment_id, bath_no, period_id, productivity, quantity, share AS weighting,
+         share * productivity AS weighted_productivity
+  FROM (SELECT *, contributing_minutes::DOUBLE / period_minutes AS share FROM allocations)
 ),
 bath_totals AS (
-  SELECT period_id, equipment_id, bath_no, SUM(quantity)::BIGINT AS quantity,
-         SUM(CAST(floor(weighted_productivity * 1e12 + 0.5) AS BIGINT))::DOUBLE / 1e12 AS productivity
-  FROM weighted GROUP BY period_id, equipment_id, bath_no
+  SELECT period_id, equipment_id, bath_no, sum(quantity)::BIGINT AS quantity,
+         sum(weighted_productivity::DECIMAL(38,12))::DOUBLE AS productivity
+  FROM weighted GROUP BY ALL
 )"""
 
 _CORE = "WITH" + ",".join([_RUN_PRODUCTIVITY_CTE, _PERIODS_CTE, _DETAILS_CTE,
@@ -140,25 +126,12 @@ WEIGHTED_ALLOCATIONS_SQL = _CORE + "\nSELECT * FROM weighted"
 
 BATH_PERIOD_TOTALS_SQL = _CORE + "\nSELECT * FROM bath_totals"
 
-BATH_PRODUCTIVITY_REPORT_SQL = _CORE + """
-SELECT rp.period_id, rp.period_start, rp.period_end, rp.period_minutes, rp.period_type, rp.period_year,
-       rp.period_interval, rp.period_name, b.equipment_id, b.bath_no, b.quantity, b.productivity
-FROM rp JOIN bath_totals b ON rp.period_id = b.period_id
-ORDER BY rp.period_type, rp.period_year, rp.period_interval, rp.period_start, b.equipment_id, b.bath_no"""
+_REPORT = """
+SELECT rp.*, equipment_id, bath_no, quantity, productivity FROM bath_totals JOIN rp USING (period_id)"""
 
-ATTACH_PERIODS_SQL = BATH_PRODUCTIVITY_REPORT_SQL
+BATH_PRODUCTIVITY_REPORT_SQL = _CORE + _REPORT
 
-_GRID_CTE = """,
-baths AS (SELECT DISTINCT equipment_id, bath_no FROM bench_runs),
-grid AS (
-  SELECT l.period_id, l.period_start, l.period_type, l.period_year, l.period_interval, l.period_name,
-         b.equipment_id, b.bath_no
-  FROM labelled l, baths b
-),
-active AS (
-  SELECT rp.period_id, b.equipment_id, b.bath_no, b.quantity, b.productivity
-  FROM rp JOIN bath_totals b ON rp.period_id = b.period_id
-)"""
+ATTACH_PERIODS_SQL = BATH_PRODUCTIVITY_REPORT_SQL
 
 DISTINCT_BATHS_SQL = "SELECT DISTINCT equipment_id, bath_no FROM bench_runs"
 
@@ -168,19 +141,15 @@ SELECT l.period_id, l.period_start, l.period_type, l.period_year, l.period_inter
        b.equipment_id, b.bath_no
 FROM labelled l, baths b"""
 
-DENSE_PRODUCTIVITY_REPORT_SQL = _CORE + _GRID_CTE + """
-SELECT g.period_id, g.period_start, g.period_type, g.period_year, g.period_interval, g.period_name,
-       g.equipment_id, g.bath_no, COALESCE(a.quantity, 0)::BIGINT AS quantity,
-       COALESCE(a.productivity, 0.0) AS productivity
-FROM grid g LEFT JOIN active a
-  ON g.period_id = a.period_id AND g.equipment_id = a.equipment_id AND g.bath_no = a.bath_no"""
+# Every period and bath, with zeros where nothing ran.
+DENSE_PRODUCTIVITY_REPORT_SQL = _CORE + """,
+report AS (""" + _REPORT + """)
+SELECT p.period_id, p.period_start, p.period_type, p.period_year, p.period_interval, p.period_name,
+       b.equipment_id, b.bath_no, ifnull(r.quantity, 0) AS quantity, ifnull(r.productivity, 0) AS productivity
+FROM labelled p CROSS JOIN (SELECT DISTINCT equipment_id, bath_no FROM bench_runs) b
+LEFT JOIN report r ON (r.period_id, r.equipment_id, r.bath_no) = (p.period_id, b.equipment_id, b.bath_no)"""
 
-DENSE_REPORT_AS_WRITTEN_SQL = _CORE + _GRID_CTE + """
-SELECT g.period_id, g.period_start, g.period_type, g.period_year, g.period_interval, g.period_name,
-       g.equipment_id, g.bath_no, COALESCE(a.quantity, 0)::BIGINT AS quantity,
-       COALESCE(a.productivity, 0.0) AS productivity
-FROM grid g JOIN active a
-  ON g.period_id = a.period_id AND g.equipment_id = a.equipment_id AND g.bath_no = a.bath_no"""
+DENSE_REPORT_AS_WRITTEN_SQL = DENSE_PRODUCTIVITY_REPORT_SQL + " WHERE r.period_id IS NOT NULL"
 
 # ---------------------------------------------------------------- data quality
 
@@ -284,9 +253,8 @@ DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
 
 RUN_PRODUCTIVITY_BY_TAG_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + """
 SELECT equipment_id, bath_no, run_number, SUM(COALESCE(wo_quantity, 0))::BIGINT AS quantity,
-       SUM(CAST(floor(CASE WHEN COALESCE(bath_capacity, 0) <> 0
-                           THEN COALESCE(wo_quantity, 0)::DOUBLE / bath_capacity::DOUBLE ELSE 0.0 END
-                      * 1e12 + 0.5) AS BIGINT))::DOUBLE / 1e12 AS productivity
+       SUM((CASE WHEN COALESCE(bath_capacity, 0) <> 0
+                           THEN COALESCE(wo_quantity, 0)::DOUBLE / bath_capacity::DOUBLE ELSE 0.0 END)::DECIMAL(38,12))::DOUBLE AS productivity
 FROM cap_pairs GROUP BY equipment_id, bath_no, run_number"""
 
 _BY_TAG_CORE = _CORE.replace(
@@ -296,9 +264,8 @@ _BY_TAG_CORE = _CORE.replace(
 prod_by_tag AS (
   SELECT equipment_id || ' | ' || CAST(bath_no AS VARCHAR) || ' | ' || CAST(run_number AS VARCHAR) AS run_id,
          equipment_id, bath_no, run_number, SUM(COALESCE(wo_quantity, 0))::BIGINT AS quantity,
-         SUM(CAST(floor(CASE WHEN COALESCE(bath_capacity, 0) <> 0
-                             THEN COALESCE(wo_quantity, 0)::DOUBLE / bath_capacity::DOUBLE ELSE 0.0 END
-                        * 1e12 + 0.5) AS BIGINT))::DOUBLE / 1e12 AS productivity
+         SUM((CASE WHEN COALESCE(bath_capacity, 0) <> 0
+                             THEN COALESCE(wo_quantity, 0)::DOUBLE / bath_capacity::DOUBLE ELSE 0.0 END)::DECIMAL(38,12))::DOUBLE AS productivity
   FROM cap_pairs GROUP BY equipment_id, bath_no, run_number
 )""")
 
@@ -354,7 +321,7 @@ bench_baths AS (
   WHERE bath_no IS NOT NULL GROUP BY equipment_id
 ), per_bench AS (
   SELECT period_id, equipment_id, SUM(quantity)::BIGINT AS quantity, COUNT(*) AS active_baths,
-         SUM(CAST(floor(productivity * 1e12 + 0.5) AS BIGINT))::DOUBLE / 1e12 AS total
+         SUM((productivity)::DECIMAL(38,12))::DOUBLE AS total
   FROM bath_totals WHERE period_id IS NOT NULL GROUP BY period_id, equipment_id
 )
 SELECT p.period_id, p.equipment_id, p.quantity, p.active_baths, COALESCE(b.baths, 0) AS baths,
@@ -403,7 +370,7 @@ shifts AS (SELECT period_id, trim(period_name) AS shift_name FROM rp
 per_name AS (SELECT shift_name, COUNT(*) AS shifts FROM shifts GROUP BY shift_name),
 active AS (
   SELECT t.equipment_id, t.bath_no, s.shift_name, COUNT(*) AS active_shifts,
-         SUM(CAST(floor(t.productivity * 1e12 + 0.5) AS BIGINT))::DOUBLE / 1e12 AS total
+         SUM((t.productivity)::DECIMAL(38,12))::DOUBLE AS total
   FROM bath_totals t JOIN shifts s ON t.period_id = s.period_id
   GROUP BY t.equipment_id, t.bath_no, s.shift_name
 )
@@ -437,7 +404,7 @@ FROM spans a JOIN spans b ON a.equipment_id = b.equipment_id AND a.bath_no = b.b
   AND greatest(a.start_time, b.start_time) < least(a.stop_time, b.stop_time)"""
 
 BATH_OCCUPANCY_MINUTES_SQL = "WITH" + _PERIODS_CTE + """,
-closed AS (SELECT DISTINCT period_type, period_start, period_end FROM rp WHERE period_end IS NOT NULL),
+closed AS (SELECT DISTINCT period_type, period_start, period_end FROM rp WHERE period_end > period_start),
 runs AS (
   SELECT * FROM bench_runs
   WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
@@ -470,7 +437,7 @@ WITH keyed AS (
   WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY equipment_id, bath_no, run_number
-             ORDER BY extracted_at DESC NULLS LAST, (status = 'Completed') DESC NULLS LAST,
+             ORDER BY extracted_at DESC NULLS LAST, (status IS NOT DISTINCT FROM 'Completed') DESC,
                       stop_time DESC NULLS LAST, start_time DESC NULLS LAST, status DESC NULLS LAST) AS rn,
          COUNT(*) OVER (PARTITION BY equipment_id, bath_no, run_number) AS versions
   FROM keyed

@@ -16,6 +16,7 @@ lines under the same name and numbers; each (file, line) counts once.
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,9 +94,14 @@ def parse_lines(lines: DataFrame, kind: str) -> DataFrame:
     fields = F.from_csv(text, _with_corrupt(_as_text(schema)).simpleString(), _CSV_OPTIONS)
     parsed = of_kind.select("file_name", "line_no", "line", (F.col("line_no") > 1).alias("is_data"),
                             typed.alias("_t"), fields.alias("_s"), (text == "").alias("_empty"))
+    # the parser would take " 0.5" and "0.5d" for doubles
+    plain = F.lit(True)
+    for f in schema.fields:
+        if isinstance(f.dataType, T.DoubleType):
+            plain &= F.coalesce(F.col(f"_s.{f.name}").rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), F.lit(True))
     reason = (F.when(~F.col("is_data"), F.lit(None).cast("string"))
               .when(F.col("_empty") | F.col("_s._corrupt").isNotNull(), F.lit("field_count"))
-              .when(F.col("_t._corrupt").isNotNull(), F.lit("bad_value")))
+              .when(F.col("_t._corrupt").isNotNull() | ~plain, F.lit("bad_value")))
     return parsed.select("file_name", "line_no", "line", "is_data", reason.alias("reason"),
                          *[F.col(f"_t.{f.name}").alias(f.name) for f in schema.fields])
 
@@ -144,8 +150,9 @@ def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
     base = folder.rstrip("/")
     files = (spark.read.text(base, wholetext=True, recursiveFileLookup=True)
              .withColumn("_path", F.input_file_name()))
-    leaf = base.rsplit("/", 1)[-1]
-    rel = F.regexp_replace("_path", r"^.*/" + re.escape(leaf) + "/", "")
+    # the first place where the whole base path stands: a subfolder may repeat its last name
+    inside = quote(re.sub(r"^[a-z0-9]+:(//[^/]*)?", "", base).lstrip("./"))
+    rel = F.regexp_replace("_path", "^.*?/" + re.escape(inside) + "/", "")
     body = F.regexp_replace("value", r"\n\z", "")
     lines = files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "line"))
     return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")

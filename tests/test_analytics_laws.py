@@ -104,11 +104,17 @@ def test_work_order_lineage_equals_union_find(spark, data_root, folder):
 def test_lineage_links_a_chain_of_split_lots(spark):
     from fillrate.operators.analytics import work_order_lineage
     from fillrate.schemas import RUN_TAGS
+    from fillrate.sources.store import TableStore, shared_root
+    stored = TableStore(spark, f"{shared_root(spark)}/lineage-test").scratch
+    # Made-up tags: a chain of 1,000 runs whose numbers rise and fall along it.
+    long = [(1, "L", 1, (n * 617) % 1000, 1, 5000 + n + i, 0.0, 1, "I", 10, 0, 1) for n in range(1000) for i in (0, 1)]
+    chain = work_order_lineage(spark.createDataFrame(long, RUN_TAGS), stored)
+    assert [tuple(r) for r in chain.select("component", "component_runs").distinct().collect()] == [("L | 1 | 0", 1000)]
     # Made-up tags: runs 1-2-3-4 share work orders pairwise (a chain), run 5 stands alone.
     rows = [(1, "B", 1, n, 1, wo, 0.0, 1, "I", 10, 0, 1)
             for n, wo in [(1, 100), (2, 100), (2, 200), (3, 200), (3, 300), (4, 300), (5, None)]]
     out = {r.run_number: (r.component, r.component_runs)
-           for r in work_order_lineage(spark.createDataFrame(rows, RUN_TAGS)).collect()}
+           for r in work_order_lineage(spark.createDataFrame(rows, RUN_TAGS), stored).collect()}
     assert out == {1: ("B | 1 | 1", 4), 2: ("B | 1 | 1", 4), 3: ("B | 1 | 1", 4),
                    4: ("B | 1 | 1", 4), 5: ("B | 1 | 5", 1)}
 
