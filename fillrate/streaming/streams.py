@@ -65,15 +65,17 @@ def current_run_productivity(store: TableStore, capacity: DataFrame) -> DataFram
 def start_tag_ingest(line_stream: DataFrame, store: TableStore, available_now: bool = False) -> StreamingQuery:
     """Parse arriving tag extract lines into the tag table and quarantine.
 
-    A (file, line) seen before -- a file delivered again, or lines replayed
-    after a restart -- is dropped by the stream's de-duplication state, which
-    is checkpointed with the stream's progress.
+    Lines that are stored already, because their file was delivered again, are
+    skipped.  The stream itself keeps no state.
     """
-    tags = (line_stream.where(extracts.extract_kind() == "tags")
-            .dropDuplicates(["file_name", "line_no"]))
+    tags = line_stream.where(extracts.extract_kind() == "tags")
 
     def handle(df: DataFrame, epoch: int) -> None:
-        parsed = extracts.parse_lines(df, "tags")
+        lines = extracts.unique_lines(df)
+        for name in ("tags", "quarantine"):
+            if store.exists(name):
+                lines = lines.join(store.read(name).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        parsed = extracts.parse_lines(lines, "tags")
         store.commit({"tags": extracts.loaded_rows(parsed, "tags"),
                       "quarantine": extracts.rejected_rows(parsed)}, "append", f"tag-lines-{epoch}")
 
