@@ -8,8 +8,12 @@ that a model is trained on.
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fillrate.llm.tables import stored
 
@@ -39,49 +43,36 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     known = messages.select(F.col("node").alias("parent"))
     above = stored(messages.select("node", "parent").join(known, "parent", "left_semi").select("node", "parent"))
     leaves = messages.select("node").join(above.select(F.col("parent").alias("node")), "node", "left_anti")
-    paths = leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).alias("up"))
+    paths = stored(leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).alias("up")))
     step = 1
     while not above.isEmpty():
-        longer = paths.join(above, "node").select("leaf", F.col("parent").alias("node"), (F.col("up") + step).alias("up"))
-        reached = stored(longer)
-        paths = stored(paths.unionByName(reached))
-        if reached.isEmpty():
+        longer = stored(paths.join(above, "node")
+                        .select("leaf", F.col("parent").alias("node"), (F.col("up") + step).alias("up")))
+        if longer.isEmpty():
             break
+        paths = paths.unionByName(longer)
         further = above.select(F.col("node").alias("parent"), F.col("parent").alias("_top"))
         above = stored(above.join(further, "parent").select("node", F.col("_top").alias("parent")))
         step *= 2
     return paths
 
 
-def format_turns(turns: Column) -> Column:
-    """One string for an array of ``(role, text)``, each turn between marks."""
-    role = lambda t: escape(F.replace(F.replace(t["role"], F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
-    return F.array_join(F.transform(turns, lambda t: F.concat(
-        F.lit(TURN_START), role(t), F.lit("\n"), escape(t["text"]), F.lit(TURN_END + "\n"))), "")
+def _role(role: Column) -> Column:
+    """A role as it stands in the first line of its turn."""
+    return escape(F.replace(F.replace(role, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")))
 
 
 def read_turns(formatted: Column) -> Column:
-    """The array of ``(role, text, start, length)`` that ``formatted`` holds.
-
-    ``start`` (from 0) and ``length`` give the escaped text's place in
-    characters.
-    """
-    parts = F.split(formatted, r"<\|im_start\|>")
-    first = F.struct(F.lit(0).alias("end"), F.array().cast(
-        "array<struct<role:string,text:string,start:int,length:int>>").alias("turns"))
+    """The array of ``(role, text)`` that ``formatted`` holds."""
     back = lambda role: F.replace(F.regexp_replace(unescape(role), r"(?<!\\)((?:\\\\)*)\\n", "$1\n"), F.lit("\\\\"), F.lit("\\"))
 
-    def add(done: Column, part: Column) -> Column:
+    def turn(part: Column) -> Column:
         head = F.instr(part, "\n")
-        begin = done["end"] + len(TURN_START) + head
-        length = F.length(part) - head - len(TURN_END) - 1
-        turn = F.struct(back(F.substring(part, F.lit(1), head - 1)).alias("role"),
-                        unescape(F.substring(part, head + 1, length)).alias("text"),
-                        begin.alias("start"), length.alias("length"))
-        return F.struct((done["end"] + len(TURN_START) + F.length(part)).alias("end"),
-                        F.concat(done["turns"], F.array(turn)).alias("turns"))
+        return F.struct(back(F.substring(part, F.lit(1), head - 1)).alias("role"),
+                        unescape(F.substring(part, head + 1, F.length(part) - head - len(TURN_END) - 1)).alias("text"))
 
-    return F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), first, add, lambda done: done["turns"])
+    parts = F.split(formatted, r"<\|im_start\|>")
+    return F.transform(F.slice(parts, F.lit(2), F.size(parts)), turn)
 
 
 def format_conversations(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
@@ -95,27 +86,42 @@ def format_conversations(messages: DataFrame, paths_per_tree: int = 1) -> DataFr
 
     One row holds one conversation; ranking handles slim rows only.
     """
-    messages = messages.select("tree", "node", "parent", F.coalesce("role", F.lit("")).alias("role"),
-                               F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
+    messages = stored(messages.select(
+        "tree", "node", "parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
+        F.coalesce("score", F.lit(0.0)).alias("score")))
     paths = root_to_leaf_paths(messages)
     ranked = (paths.join(messages.select("node", "tree", "score"), "node").groupBy("tree", "leaf")
               .agg(F.avg("score").alias("mean"), F.count("*").alias("turns"))
               .withColumn("rank", F.row_number().over(Window.partitionBy("tree").orderBy(
                   F.col("mean").desc(), F.col("turns").desc(), "leaf")))
               .where(F.col("rank") <= paths_per_tree).select("leaf", "rank"))
-    turn = F.struct((-F.col("up")).alias("at"), "role", "text")
-    chosen = (paths.join(ranked, "leaf").join(messages.select("tree", "node", "role", "text"), "node")
-              .groupBy("tree", "leaf", "rank").agg(F.sort_array(F.collect_list(turn)).alias("turns")))
-    formatted = chosen.select("tree", "leaf", "rank", format_turns(F.col("turns")).alias("formatted"))
-    trained = F.transform(F.filter(read_turns(F.col("formatted")), lambda t: t["role"] == "assistant"),
-                          lambda t: F.struct(t["start"], t["length"]))
-    return formatted.withColumn("trained", trained)
+    path = ["tree", "leaf", "rank"]
+    turns = (paths.join(ranked, "leaf").join(messages.select("tree", "node", "role", "text"), "node")
+             .select(*path, "up", (F.col("role") == "assistant").alias("said"), escape(F.col("text")).alias("text"),
+                     F.concat(F.lit(TURN_START), _role(F.col("role")), F.lit("\n")).alias("head")))
+    upto = Window.partitionBy(*path).orderBy(F.desc("up")).rowsBetween(Window.unboundedPreceding, 0)
+    size, tail = F.length("text"), F.lit(TURN_END + "\n")
+    begin = F.sum(F.length("head") + size + F.length(tail)).over(upto) - size - F.length(tail)
+    span = F.when(F.col("said"), F.struct(begin.cast("int").alias("start"), size.alias("length")))
+    turn = F.struct((-F.col("up")).alias("at"), F.concat("head", "text", tail).alias("turn"), "span")
+    done = turns.withColumn("span", span).groupBy(*path).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return done.select(*path, F.array_join("turns.turn", "").alias("formatted"),
+                       F.filter("turns.span", lambda s: s.isNotNull()).alias("trained"))
+
+
+@F.arrow_udf(T.StringType())
+def _spans_text(formatted: pa.Array, trained: pa.Array) -> pa.Array:
+    out = []
+    for text, spans in zip(formatted, trained, strict=True):
+        text = text.as_py()
+        parts = (text[s["start"]:s["start"] + s["length"]] for s in spans.as_py())
+        out.append("".join(re.sub(r"<(\\*)\\\|", r"<\1|", p) for p in parts))
+    return pa.array(out, pa.string())
 
 
 def trained_text(formatted: Column, trained: Column) -> Column:
     """All text in the spans that a model is trained on, as it was before escaping."""
-    return F.array_join(F.transform(trained, lambda s: unescape(
-        F.substring(formatted, s["start"] + 1, s["length"]))), "")
+    return _spans_text(formatted, trained)
 
 
 def linear_threads(conversations: DataFrame) -> DataFrame:
