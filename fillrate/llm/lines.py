@@ -22,7 +22,6 @@ from fillrate.llm.tables import stored
 
 LEAST_CHARS, LEAST_DOCUMENTS = 40, 5
 _SPACE = " \t\n\x0b\x0c\r"
-_LOWER = {c: c + 32 for c in range(65, 91)}
 #: Common lines per filter, and the size up to which all filters are sent to every executor.
 SHARD_LINES, BROADCAST_BYTES = 200_000, 64 << 20
 _FILTER = "shard int, slots binary"
@@ -31,7 +30,7 @@ _FILTER = "shard int, slots binary"
 def line_key(line: str, least_chars: int) -> bytes | None:
     """Digest of a line without outer white space and with A-Z in lower case; None if it is shorter."""
     line = line.strip(_SPACE)
-    return hashlib.md5(line.translate(_LOWER).encode()).digest() if len(line) >= least_chars else None
+    return hashlib.md5(line.encode().lower()).digest() if len(line) >= least_chars else None
 
 
 class CuckooFilter:
@@ -193,7 +192,7 @@ class LineIndex:
         """
         maybe = self.may_be_common()
         held = _net(self.references)
-        held = held if maybe is None else held.where(maybe)
+        held = held if maybe is None else stored(held.where(maybe))
         counts = stored(_counts(held).where(F.col("documents") >= self.least_documents).select("key", "holder"))
         drops = (held.join(counts, "key").where("doc_id <> holder")
                  .groupBy("doc_id").agg(F.collect_list("key").alias("_keys")))
