@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of input tables.
 
     python -m fillrate bath_productivity_report /data/wetbench --out /data/out/report
+    python -m fillrate report_from_csv /data/csv --out /data/out/report
     python -m fillrate --list
 
 Without ``--out`` the first rows are shown.  The Spark session comes from
@@ -15,13 +16,13 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from fillrate.plans import jobs
+from fillrate.plans import folder, jobs
 from fillrate.streaming import jobs as streaming_jobs
 
 
 def available_jobs() -> dict:
     found = {}
-    for module in (jobs, streaming_jobs):
+    for module in (jobs, folder, streaming_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)

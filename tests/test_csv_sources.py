@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fillrate.__main__ import available_jobs
 from fillrate.operators import reports
 from fillrate.sources.capacity import capacity_table
 from fillrate.sources.csv import SOURCE_FILES, TIMESTAMP_FORMAT, ingest_sources, load_csv
@@ -41,6 +42,10 @@ def test_report_from_csv_equals_report_from_tables(spark, sf0001, tmp_path):
     got = reports.bath_productivity_report(loaded["runs"], loaded["tags"], loaded["timeline"], t.capacity)
     want = reports.bath_productivity_report(frames["runs"], t.tags, frames["timeline"], t.capacity)
     assert sorted(rows_of_spark(got), key=str) == sorted(rows_of_spark(want), key=str)
+    job = available_jobs()["report_from_csv"]
+    assert rows_of_spark(job(spark, str(base), t.capacity)) == rows_of_spark(reports.order_report(want))
+    shipped = reports.bath_productivity_report(frames["runs"], t.tags, frames["timeline"], capacity_table(spark))
+    assert rows_of_spark(job(spark, str(base))) == rows_of_spark(reports.order_report(shipped))
 
 
 def test_load_csv_parses_quotes_crlf_and_empty_fields(spark, tmp_path):
