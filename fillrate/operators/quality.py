@@ -17,7 +17,7 @@ from fillrate.functions import minutes_between, run_id, seconds_between
 from fillrate.operators.broadcast import bounded_broadcast
 from fillrate.operators.periods import (closed_periods, open_periods, period_label_collisions,
                                         reporting_periods, zero_length_periods)
-from fillrate.operators.runs import productivity_of, run_totals, valid_runs
+from fillrate.operators.runs import capacity_pairs, productivity_of, run_totals, valid_runs
 from fillrate.schemas import BENCH_RUNS, RUN_KEY, RUN_TAGS
 
 __all__ = [
@@ -143,17 +143,37 @@ def runs_outside_calendar(runs: DataFrame, timeline: DataFrame) -> DataFrame:
     return valid_runs(runs).join(cover, cond, "left_anti")
 
 
+def _checks_per_run(runs: DataFrame, tags: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Findings of the seven checks that need no more than one row per run.
+
+    Headers and tags are aggregated by run key and joined once.  A key with a
+    NULL part matches nothing, so its headers and tags stay apart.
+    """
+    start, stop = F.col("start_time"), F.col("stop_time")
+    headers = runs.groupBy(*RUN_KEY).agg(
+        F.count(F.lit(1)).alias("headers"), F.count_if(stop < start).alias("inverted"),
+        F.count_if(start.isNull() | stop.isNull()).alias("open"))
+    loaded = capacity_pairs(tags, capacity).groupBy(*RUN_KEY).agg(
+        F.sum(F.coalesce("wo_quantity", F.lit(0))).alias("quantity"),
+        F.min(F.coalesce("bath_capacity", F.lit(0))).alias("capacity"),
+        (F.min("fixture_type") < F.max("fixture_type")).alias("mixed"), F.count(F.lit(1)).alias("tags"))
+    found = {
+        "inverted_runs": F.coalesce(F.sum("inverted"), F.lit(0)),
+        "open_runs": F.coalesce(F.sum("open"), F.lit(0)),
+        "duplicate_run_headers": F.count_if(_key_present() & (F.col("headers") >= 2)),
+        "headers_without_tags": F.count_if(_key_present() & F.col("tags").isNull()),
+        "tags_without_header": F.count_if(F.col("headers").isNull()),
+        "mixed_fixture_runs": F.count_if("mixed"),
+        "over_capacity_runs": F.count_if(productivity_of(F.col("quantity"), F.col("capacity")) > 1),
+    }
+    return (headers.join(loaded, RUN_KEY, "full_outer").agg(*[n.alias(name) for name, n in found.items()])
+            .unpivot([], list(found), "check_name", "findings"))
+
+
 def data_quality_summary(runs: DataFrame, tags: DataFrame, capacity: DataFrame,
                          timeline: DataFrame) -> DataFrame:
     """One row per check with the number of findings."""
     checks = {
-        "inverted_runs": inverted_runs(runs),
-        "open_runs": open_runs(runs),
-        "duplicate_run_headers": duplicate_run_headers(runs),
-        "headers_without_tags": headers_without_tags(runs, tags),
-        "tags_without_header": tags_without_header(runs, tags),
-        "mixed_fixture_runs": mixed_fixture_runs(tags),
-        "over_capacity_runs": over_capacity_runs(tags, capacity),
         "unmatched_capacity_tags": unmatched_capacity_tags(tags, capacity),
         "duplicate_capacity_keys": duplicate_capacity_keys(capacity),
         "period_label_collisions": period_label_collisions(timeline),
@@ -164,8 +184,8 @@ def data_quality_summary(runs: DataFrame, tags: DataFrame, capacity: DataFrame,
     }
     counts = [df.agg(F.count(F.lit(1)).alias("findings")).select(F.lit(name).alias("check_name"), "findings")
               for name, df in checks.items()]
-    out = counts[0]
-    for c in counts[1:]:
+    out = _checks_per_run(runs, tags, capacity)
+    for c in counts:
         out = out.unionByName(c)
     return out
 
