@@ -3,8 +3,10 @@
 Passages of all documents are weighted by TF-IDF over the benchmark's words, and
 a randomised singular value decomposition gives the directions in which they
 vary most.  Near a benchmark item in that space lie passages that share its
-subject matter.  These are compared with it word by word: by their longest
-common subsequence, and by whether they give the item's answer.
+subject matter.  Passages that hold nearly all of an item's words count wherever
+they lie, as the words around a short copy move it away.  Both are compared with
+the item word by word: by their longest common subsequence, and by whether they
+give the item's answer.
 """
 
 from __future__ import annotations
@@ -22,16 +24,18 @@ from fillrate.llm.tables import stored
 from fillrate.llm.words import Words, text_column, word_blocks
 
 PASSAGE_WORDS = 32
-DIMENSIONS, OVERSAMPLED = 64, 80
-COSINE = 0.4
-#: Share of an item's less common words that must be in a candidate passage;
+DIMENSIONS, OVERSAMPLED = 128, 150
+#: Low enough for copies with three words in ten replaced; unrelated passages are
+#: turned away by their words.
+COSINE = 0.2
+#: Share of an item's words that must be in a candidate passage;
 #: less for items that are longer than ``PASSAGE_WORDS``.
 SHARED = 0.4
 #: Share of an item's words found in order that proves a leak by itself, and
 #: the share that is enough if the answer is there too.
 VERBATIM, REWORDED, ANSWERED = 0.8, 0.6, 0.8
 #: Words in more than this share of passages don't tell them apart.
-COMMON = 0.01
+COMMON = 0.05
 #: Benchmark items handled at once; more are searched in several turns.
 ITEMS = 20_000
 CHUNK_ROWS = 512
@@ -63,11 +67,10 @@ class Benchmark:
 class _Terms:
     """Finds the benchmark's words among others."""
 
-    def __init__(self, terms: np.ndarray, weights: np.ndarray | None = None):
-        self.terms, self.weights = terms, weights
+    def __init__(self, terms: np.ndarray):
+        self.terms = terms
         self.bits = np.zeros(1 << 20, bool)
-        used = terms if weights is None else terms[weights > 0]
-        self.bits[used & np.uint64((1 << 20) - 1)] = True
+        self.bits[terms & np.uint64((1 << 20) - 1)] = True
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Passage and term of each known word, once per passage and with its
@@ -75,8 +78,6 @@ class _Terms:
         at = np.flatnonzero(self.bits[words.hashes & np.uint64((1 << 20) - 1)])
         place = np.minimum(np.searchsorted(self.terms, words.hashes[at]), len(self.terms) - 1)
         same = self.terms[place] == words.hashes[at]
-        if self.weights is not None:
-            same &= self.weights[place] > 0
         at, place = at[same], place[same]
         row = np.searchsorted(words.first, at, "right") - 1
         passage = passages(words)[row] + (at - words.first[row]) // PASSAGE_WORDS
@@ -120,6 +121,14 @@ def _sums(docs: DataFrame, shape: tuple[int, int], add: Callable[[np.ndarray, Wo
     return np.concatenate([done[i] for i in range(parts)]).reshape(shape) if done else np.zeros(shape)
 
 
+def _weighted_sums(values: np.ndarray, rows: np.ndarray, at: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` times ``rows[at]`` over the stretches that begin at ``starts``."""
+    out = np.empty((len(starts), rows.shape[1]), np.float32)
+    for i, (lo, hi) in enumerate(zip(starts.tolist(), [*starts[1:].tolist(), len(at)], strict=True)):
+        out[i] = values[lo:hi] @ rows[at[lo:hi]]
+    return out
+
+
 def latent_space(docs: DataFrame, terms: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
     """For each benchmark word its place among the main directions of all
     passages, times its weight; zeros for common words.
@@ -138,17 +147,18 @@ def latent_space(docs: DataFrame, terms: np.ndarray, dimensions: int = DIMENSION
     random = np.random.default_rng(5).standard_normal((len(terms), OVERSAMPLED), np.float32)
 
     def multiply(total: np.ndarray, words: Words) -> None:
-        passage, term, n = _Terms(terms, weights).find(words)
+        passage, term, n = _Terms(terms).find(words)
         if not len(term):
             return
         value = (n * weights[term]).astype(np.float32)
         starts = np.flatnonzero(np.diff(passage, prepend=-1))
         sizes = np.diff(np.append(starts, len(passage)))
-        value /= np.repeat(np.sqrt(np.add.reduceat(value ** 2, starts)), sizes)
-        image = np.repeat(np.add.reduceat(value[:, None] * random[term], starts), sizes, axis=0) * value[:, None]
+        value /= np.repeat(np.sqrt(np.maximum(np.add.reduceat(value ** 2, starts), 1e-12)), sizes)
+        image = _weighted_sums(value, random, term, starts)
         order = np.argsort(term, kind="stable")
         first = np.flatnonzero(np.diff(term[order], prepend=-1))
-        total[term[order][first]] += np.add.reduceat(image[order], first)
+        at = np.repeat(np.arange(len(starts)), sizes)
+        total[term[order][first]] += _weighted_sums(value[order], image, at[order], first)
 
     image = _sums(docs, random.shape, multiply)
     size, turn = np.linalg.eigh(random.T @ image)
@@ -183,26 +193,28 @@ def _search(words: Words, known: _Terms, space: np.ndarray, items: Benchmark, pl
     if not len(passage):
         return
     starts = np.flatnonzero(np.diff(passage, prepend=-1))
-    vectors[passage[starts]] = np.add.reduceat(n[:, None].astype(np.float32) * space[term], starts)
+    vectors[passage[starts]] = _weighted_sums(n.astype(np.float32), space, term, starts)
     last = np.zeros(len(vectors), bool)
     last[begins[1:] - 1] = True
     best: dict[tuple, tuple] = {}
-    for lo in range(0, len(vectors) - 1, 4096):
+    step = min(4096, max(256, (1 << 25) // len(known.terms)))
+    for lo in range(0, len(vectors) - 1, step):
         # short items fill much of one passage, longer ones most of two side by side
-        one, after, alone = vectors[lo:-1][:4096], vectors[lo + 1:][:4096], last[lo:-1][:4096]
+        one, after, alone = vectors[lo:-1][:step], vectors[lo + 1:][:step], last[lo:-1][:step]
         two = one + np.where(alone[:, None], 0, after)
         cosines = np.maximum(places @ _unit(one).T, places @ _unit(two).T)
-        held = np.zeros((len(one) + 1, len(known.terms)), bool)
-        inside = slice(*np.searchsorted(passage, [lo, lo + len(held)]))
-        held[passage[inside] - lo, term[inside]] = True
-        near_items, near_windows = np.nonzero(cosines >= COSINE)
-        parts = np.searchsorted(near_items, np.arange(len(places) + 1))
+        held = np.zeros((len(known.terms), len(one) + 1), np.uint8)
+        inside = slice(*np.searchsorted(passage, [lo, lo + held.shape[1]]))
+        held[term[inside], passage[inside] - lo] = 1
+        held = held[:, :-1] | held[:, 1:] * ~alone
         chosen = []
-        for i in np.flatnonzero(np.diff(parts)):
-            w = near_windows[parts[i]:parts[i + 1]]
-            shared = held[w[:, None], telling[i]] | held[w[:, None] + 1, telling[i]] & ~alone[w, None]
-            least = SHARED * min(1, PASSAGE_WORDS / len(items.words[i])) * len(telling[i])
-            chosen += [(x, i) for x in w[shared.sum(1) >= least]]
+        for i, item in enumerate(items.words):
+            if len(item):
+                shared = np.add.reduce(held[telling[i]], 0, np.uint8 if len(item) < 256 else np.uint32)
+                part = min(1, PASSAGE_WORDS / len(item))
+                verbatim = max(1, part * (len(telling[i]) - (1 - VERBATIM) * len(item)))
+                least = part * SHARED * len(telling[i])
+                chosen += [(w, i) for w in np.flatnonzero((shared >= verbatim) | (shared >= least) & (cosines[i] >= COSINE))]
         for w, i in chosen:
             item, answer = items.words[i], items.answers[i]
             row = int(np.searchsorted(begins, lo + w, "right")) - 1
@@ -227,8 +239,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  Returns ``doc_id``, ``item_id``, ``word`` (about where, counted
     from 0), ``cosine``, ``overlap`` and ``answered``.  Null and empty texts hold
-    nothing and are held by none, and items of nothing but common words are not
-    looked for.  Rows of equal ``doc_id`` are judged one by one.
+    nothing and are held by none.  Rows of equal ``doc_id`` are judged one by one.
     """
     spark, found = docs.sparkSession, None
     turns = max(1, -(-benchmark.count() // ITEMS))
@@ -239,16 +250,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not len(items.terms):
             continue
         space = latent_space(docs, items.terms)
-        places = np.zeros((len(items.ids), space.shape[1]), np.float32)
-        for i, item in enumerate(items.words):
-            places[i] = space[np.searchsorted(items.terms, item)].sum(0)
-        used = np.abs(space).sum(1) > 0
-        telling = [np.unique(at[used[at]]) for at in (np.searchsorted(items.terms, item) for item in items.words)]
-        sent = spark.sparkContext.broadcast((items, space, _unit(places), telling))
+        held = [np.searchsorted(items.terms, item) for item in items.words]
+        places = np.stack([space[at].sum(0) for at in held])
+        sent = spark.sparkContext.broadcast((items, space, _unit(places), [np.unique(at) for at in held]))
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             items, space, places, telling = sent.value
-            known = _Terms(items.terms, np.abs(space).sum(1))
+            known = _Terms(items.terms)
             for batch in batches:
                 ids = batch.column(0)
                 leaks = [x for words in word_blocks(batch.column(1)) for x in _search(words, known, space, items, places, telling)]

@@ -17,6 +17,16 @@ def test_finds_exact_and_reworded_items_only(spark):
     assert kept.columns == docs.columns and kept.count() == 300 + len(ODD)
 
 
+def test_finds_short_items_at_any_place(spark):
+    items = [(i, " ".join(words(20_000 + i, 15))) for i in range(300)]
+    rows = []
+    for i, item in items:  # among words of other items
+        around = words(30_000 + i, 200)
+        rows.append((i, "a", " ".join([*around[:40 + i % 64], item, *around[40 + i % 64:]])))
+    found = dc.find_leaks(spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame(ODD, DOCUMENTS)
     none = spark.createDataFrame([], "item_id long, text string")
