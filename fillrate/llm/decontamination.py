@@ -12,6 +12,7 @@ give the item's answer.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -34,8 +35,6 @@ SHARED = 0.4
 #: Share of an item's words found in order that proves a leak by itself, and
 #: the share that is enough if the answer is there too.
 VERBATIM, REWORDED, ANSWERED = 0.8, 0.6, 0.8
-#: Words in more than this share of passages don't tell them apart.
-COMMON = 0.05
 #: Benchmark items handled at once; more are searched in several turns.
 ITEMS = 20_000
 CHUNK_ROWS = 512
@@ -131,7 +130,8 @@ def _weighted_sums(values: np.ndarray, rows: np.ndarray, at: np.ndarray, starts:
 
 def latent_space(docs: DataFrame, terms: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
     """For each benchmark word its place among the main directions of all
-    passages, times its weight; zeros for common words.
+    passages, times its weight.  Common words weigh little but never nothing, as
+    a leak that many documents hold makes its words common.
 
     One pass counts passages per word.  A second one multiplies the TF-IDF
     matrix, both ways, with random vectors; their image holds the main
@@ -143,7 +143,7 @@ def latent_space(docs: DataFrame, terms: np.ndarray, dimensions: int = DIMENSION
 
     counted = _sums(docs, (len(terms) + 1, 1), count)[:, 0]
     n, held = counted[-1], counted[:-1]
-    weights = np.where(held <= max(COMMON * n, 1), np.log((n + 1) / (held + 1)) + 1e-9, 0)
+    weights = np.log((n + 1) / (held + 0.5))
     random = np.random.default_rng(5).standard_normal((len(terms), OVERSAMPLED), np.float32)
 
     def multiply(total: np.ndarray, words: Words) -> None:
@@ -196,6 +196,8 @@ def _search(words: Words, known: _Terms, space: np.ndarray, items: Benchmark, pl
     vectors[passage[starts]] = _weighted_sums(n.astype(np.float32), space, term, starts)
     last = np.zeros(len(vectors), bool)
     last[begins[1:] - 1] = True
+    row_of = np.repeat(np.arange(words.rows), np.diff(begins))
+    times: dict[int, Counter] = {}
     best: dict[tuple, tuple] = {}
     step = min(4096, max(256, (1 << 25) // len(known.terms)))
     for lo in range(0, len(vectors) - 1, step):
@@ -217,11 +219,16 @@ def _search(words: Words, known: _Terms, space: np.ndarray, items: Benchmark, pl
                 chosen += [(w, i) for w in np.flatnonzero((shared >= verbatim) | (shared >= least) & (cosines[i] >= COSINE))]
         for w, i in chosen:
             item, answer = items.words[i], items.answers[i]
-            row = int(np.searchsorted(begins, lo + w, "right")) - 1
+            row = int(row_of[lo + w])
             at = (lo + int(w) - begins[row]) * PASSAGE_WORDS
             reach = max(PASSAGE_WORDS, len(item))
             start = max(words.first[row], words.first[row] + at - reach)
             near = words.hashes[start:min(words.first[row + 1], words.first[row] + at + 2 * PASSAGE_WORDS + reach)]
+            if i not in times:
+                times[i] = Counter(item.tolist())
+            # in whatever order, too few of its words are there
+            if sum(map(times[i].get, times[i].keys() & near.tolist())) < REWORDED * len(item):
+                continue
             overlap = common_subsequence(item, near) / len(item)
             if overlap < REWORDED:
                 continue

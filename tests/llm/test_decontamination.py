@@ -27,6 +27,15 @@ def test_finds_short_items_at_any_place(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
 
 
+def test_finds_an_item_that_a_third_of_all_documents_hold(spark):
+    item = words(40_000, 30)
+    said = [f"other{k}" if k % 4 == 1 and k < 28 else w for k, w in enumerate(item)]
+    benchmark = spark.createDataFrame([(1, f"{' '.join(item)}. so it is")], "item_id long, text string")
+    rows = [(i, "a", f"{text(i, 20)} {' '.join(item if i % 2 else said)}. so it is" if i % 3 == 0 else text(i, 50)) for i in range(90)]
+    found = dc.find_leaks(spark.createDataFrame(rows, DOCUMENTS), benchmark)
+    assert {r.doc_id for r in found.collect()} == set(range(0, 90, 3))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame(ODD, DOCUMENTS)
     none = spark.createDataFrame([], "item_id long, text string")
