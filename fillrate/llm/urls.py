@@ -18,30 +18,57 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STRICT_TERMS = ("porn", "porno", "xxx", "hardcore-sex", "sex-cams", "escort-service", "warez", "torrent-crack")
-SOFT_TERMS = ("sex", "nude", "erotic", "adult", "fetish", "casino", "betting", "poker", "jackpot",
-              "payday-loan", "crack", "keygen", "serial-key", "viagra", "pills")
+#: Forms of one term stand side by side and count once, however many are found.
+STRICT_TERMS = (
+    # adult
+    "porn porno porns pornography pornographic", "xxx", "hardcore-sex", "sex-cam sex-cams sexcam sexcams", "milf milfs",
+    "escort-service escort-services escort-girl escort-girls", "sex-video sex-videos", "hentai", "camgirl camgirls",
+    # gambling
+    "free-bet free-bets freebet freebets", "free-spin free-spins freespins", "online-casino online-casinos",
+    # pharmacy
+    "no-prescription without-prescription", "buy-viagra", "buy-cialis",
+    # spam
+    "warez", "torrent-crack", "get-rich-quick", "payday-loan payday-loans",
+)
+SOFT_TERMS = (
+    # adult
+    "sex sexy", "nude nudes naked", "erotic erotica", "adult adults", "fetish fetishes", "escort escorts", "hookup hookups",
+    "webcam webcams", "stripper strippers striptease",
+    # gambling
+    "casino casinos", "bet bets betting bettor bettors", "poker", "jackpot jackpots", "roulette", "blackjack", "baccarat",
+    "slot-machine slot-machines slots", "bingo", "lottery lotteries lotto", "wager wagers wagering",
+    "gamble gambling gambler gamblers", "bookmaker bookmakers bookie bookies sportsbook sportsbooks",
+    # pharmacy
+    "viagra sildenafil", "cialis tadalafil", "levitra", "xanax", "valium", "tramadol", "oxycontin oxycodone", "phentermine",
+    "pill pills", "steroid steroids", "weight-loss lose-weight diet-pills",
+    # spam
+    "crack cracked cracks", "keygen keygens", "serial-key serial-keys", "replica replicas", "fast-cash quick-cash easy-money",
+    # what such offers promise; common elsewhere too, so all of it counts as one
+    "cheap cheapest win wins winner winners winning bonus bonuses no-deposit buy-now order-now",
+)
 SOFT_LIMIT = 2
 
 
 @functools.cache
 def _automaton(strict: tuple, soft: tuple) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for term in {*soft, *strict}:
-        found.add_word(term.lower(), (term.lower(), term in strict))
+    for term in (*soft, *strict):
+        for form in term.lower().split():
+            found.add_word(form, (len(form), term, term in strict))
     if len(found):
         found.make_automaton()
     return found
 
 
 def term_hits(url: str, strict: tuple, soft: tuple) -> tuple[int, int]:
-    """Number of different strict and of different soft terms standing alone in ``url``."""
+    """Number of different strict and of different soft terms standing alone in
+    ``url``; a term may have several forms, separated by spaces."""
     terms = _automaton(strict, soft)
     if not len(terms) or not url:
         return 0, 0
     text, hits = url.lower(), set()
-    for end, (term, is_strict) in terms.iter(text):
-        start = end - len(term) + 1
+    for end, (length, term, is_strict) in terms.iter(text):
+        start = end - length + 1
         if not (start and text[start - 1].isalnum()) and not text[end + 1:end + 2].isalnum():
             hits.add((term, is_strict))
     n_strict = sum(is_strict for _, is_strict in hits)

@@ -27,3 +27,18 @@ def test_verdicts(spark):
 
 def test_very_long_address():
     assert urls.term_hits("http://a.b/" + "poker-" * 100_000, ("xxx",), ("poker",)) == (0, 1)
+
+
+def test_vocabulary_on_unseen_addresses(spark):
+    # made-up addresses
+    unwanted = ["http://royal-casino-bonus.example/", "http://poker.example/roulette/table", "http://x.example/best-betting-bookmakers",
+                "https://cheap-tramadol.example/", "http://meds.example/viagra-cialis", "http://x.example/xanax/no-prescription",
+                "http://sexy-nudes.example/", "http://x.example/pornographic/1", "http://x.example/replica-watches/cheap",
+                "http://lotto-winners.example/", "http://x.example/keygens?cracked=1", "http://x.example/free-spins"]
+    clean = ["http://news.example/lottery-funding", "http://shop.example/cheap-flights/winner", "http://x.example/alphabet/bets",
+             "http://museum.example/nude-in-art", "http://x.example/adult-education/free", "http://clinic.example/pill-reminder",
+             "http://essex.example/sussex", "http://x.example/how-to-win-at-chess", "http://x.example/bet/betting/bets",
+             "http://x.example/cracked-screen-repair", "http://x.example/calendar/free-slots", "http://x.example/bingo-night"]
+    pages = spark.createDataFrame([(u,) for u in unwanted + clean], "url string")
+    blocked = {r.url for r in urls.judge_urls(pages, {}).collect() if r.verdict == "block"}
+    assert blocked == set(unwanted)
