@@ -10,6 +10,9 @@ text is first compared with the bucket's leader and then, if it is still apart
 from others there, with the text that has most links.  What is apart after that
 is compared with every text that shares a rare enough word run, a condition that
 similar texts always meet.  So no link between two groups is missed.
+
+How many texts each one resembles is counted afterwards within the groups, block
+by block, without a row for any pair.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ RECALL = 0.999
 MAX_HASHES = 128
 #: Buckets of up to so many texts are compared in full.
 SMALL_BUCKET = 4
+#: Texts, and bytes of their sets, that a block of a group holds on average.
+BLOCK_TEXTS, BLOCK_BYTES = 1024, 1 << 21
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -158,17 +163,78 @@ def _sharing_rare_runs(apart: DataFrame, sets: DataFrame, similarity: float) ->
             .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct())
 
 
+def _partners(one: tuple, other: tuple, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """For the texts of two blocks, each a pair of copies and sets, the copies of
+    similar texts in the other block."""
+    (copies, sets), (copies_b, sets_b) = one, other
+    sizes, sizes_b = (np.array([len(x) for x in y]) for y in (sets, sets_b))
+    runs, runs_b = np.concatenate(sets), np.concatenate(sets_b)
+    shared = np.intersect1d(runs, runs_b)
+    common = np.zeros((len(sets), len(sets_b)), np.float32)
+    places = []
+    for x, n in ((runs, sizes), (runs_b, sizes_b)):
+        at = np.searchsorted(shared, x)
+        known = np.flatnonzero(shared[np.minimum(at, len(shared) - 1)] == x) if len(shared) else np.zeros(0, int)
+        known = known[np.argsort(at[known], kind="stable")]
+        places.append((np.repeat(np.arange(len(n)), n)[known], at[known]))
+    for lo in range(0, len(shared), 4096):
+        held = []
+        for (row, at), n in zip(places, (len(sets), len(sets_b)), strict=True):
+            part = slice(*np.searchsorted(at, [lo, lo + 4096]))
+            held.append(np.zeros((n, min(4096, len(shared) - lo)), np.float32))
+            held[-1][row[part], at[part] - lo] = 1
+        common += held[0] @ held[1].T
+    common = common.astype(np.float64)
+    alike = common / (sizes[:, None] + sizes_b - common) >= similarity
+    return alike @ copies_b, copies @ alike
+
+
+def _linked(grouped: DataFrame, similarity: float) -> DataFrame:
+    """``digest`` and ``linked``, the documents with a similar but different text.
+
+    ``grouped`` has ``digest``, ``component``, ``copies`` and ``shingles`` of all
+    texts in groups.  Every group is cut into blocks.  The pairs of blocks are
+    spread over all tasks, and each returns one sum per text.
+    """
+    size = grouped.groupBy("component").agg(F.count("*").alias("n"), F.sum(F.length("shingles")).alias("bytes"))
+    parts = stored(size.select("component", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).alias("parts")))
+    text = F.struct("digest", "copies", "shingles")
+    blocks = stored(grouped.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
+                    .groupBy("component", "parts", "part").agg(F.collect_list(text).alias("texts")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
+    met = (blocks.select("component", "part", "texts", other)
+           .groupBy("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+           .agg(F.collect_list("texts").alias("blocks")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, linked = [pa.array([], pa.binary())], [np.zeros(0, np.int64)]
+            for pair in batch.column(0):
+                read = []
+                for texts in pair.values:
+                    id_, copies, sets = texts.values.flatten()
+                    read.append((id_, (copies.to_numpy(), [np.frombuffer(x.as_buffer(), np.uint32) for x in sets])))
+                (a, one), (b, two) = read[0], read[-1]
+                if len(read) == 1:
+                    ids.append(a)
+                    linked.append(_partners(one, one, similarity)[0] - one[0])
+                else:
+                    ids += [a, b]
+                    linked += _partners(one, two, similarity)
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.array(np.concatenate(linked))], ["digest", "linked"])
+
+    return met.select("blocks").mapInArrow(count, "digest binary, linked long").groupBy("digest").agg(F.sum("linked").alias("linked"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-                    words: int = SHINGLE_WORDS) -> DataFrame:
+                    words: int = SHINGLE_WORDS, count_links: bool = True) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``links``.
 
     Documents that a chain of pairs of at least ``similarity`` connects share a
     ``class_id``, the smallest ``doc_id`` among them.  ``links`` counts the
-    documents that were found similar to this one by direct comparison, its
-    copies included; in groups of many different texts not all pairs are
-    compared.  Blank and null texts resemble nothing.  Rows that share a
+    documents of at least ``similarity`` to this one, its copies included.  Blank and null texts resemble nothing.  Rows that share a
     ``doc_id`` count as one document but get a result each; rows without one are
-    left out, as nothing can name them.
+    left out, as nothing can name them.  Without ``count_links`` there is no ``links``.
     """
     bands, rows = choose_bands(similarity, recall)
     signed = stored(signatures(docs.where(F.col("doc_id").isNotNull()), bands, rows, words))
@@ -209,13 +275,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
             joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
             groups = connected_components(joined.unionByName(more.select("a", "b")), stored)
 
-    ends = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = (ends.join(texts.withColumnRenamed("doc_id", "b"), "b").groupBy("a").agg(F.sum("copies").alias("linked")))
-    classes = (copies.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-               .join(linked.withColumnRenamed("a", "text_id"), "text_id", "left")
-               .select("digest", F.coalesce("component", "text_id").alias("class_id"),
-                       (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("links")))
+    classes = copies.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
     done = signed.select("doc_id", F.when(F.col("size") > 0, F.col("digest")).alias("digest"))
+    same = F.coalesce("component", "text_id").alias("class_id")
+    if not count_links:
+        return (done.join(stored(classes.select("digest", same)), "digest", "left")
+                .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
+    grouped = (classes.where("component is not null")
+               .join(filled.select(F.col("doc_id").alias("text_id"), "digest", "shingles"), ["text_id", "digest"])
+               .dropDuplicates(["digest"]))
+    linked = _linked(stored(grouped), similarity)
+    classes = (classes.join(linked, "digest", "left")
+               .select("digest", same, (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("links")))
     return (done.join(stored(classes), "digest", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")))
 
@@ -230,7 +301,7 @@ def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     text = F.xxhash64("text")
     repeated = stored(docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
                       .agg(F.count("*").alias("rows"), (F.min(text) != F.max(text)).alias("several")).where("rows > 1"))
-    groups = near_duplicates(docs.join(repeated.where("several"), "doc_id", "left_anti"), similarity)
+    groups = near_duplicates(docs.join(repeated.where("several"), "doc_id", "left_anti"), similarity, count_links=False)
     extra = stored(groups.where("class_id <> doc_id").select("doc_id").distinct())
     again = repeated.select("doc_id").join(extra, "doc_id", "left_anti")
     return (docs.join(stored(extra.union(again)), "doc_id", "left_anti")

@@ -35,6 +35,15 @@ def test_classes_equal_brute_force(spark):
     assert got == brute_force(rows)
 
 
+def test_links_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_TEXTS", 16)  # so that groups span several blocks
+    base = words(2, 150)
+    rows = [(i, "a", edited(base, i, i % 7)) for i in range(90)] + [(300 + i, "a", text(7)) for i in range(5)]
+    sets = {i: runs(t) for i, _, t in rows}
+    wanted = {a: sum(a != b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for b in sets) for a in sets}
+    assert {r.doc_id: r.links for r in nd.near_duplicates(spark.createDataFrame(rows, DOCUMENTS)).collect()} == wanted
+
+
 def test_bands_reach_the_recall():
     bands, rows = nd.choose_bands(0.8, 0.999, 128)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999 and bands * rows <= 128
