@@ -7,13 +7,13 @@ to it.  A search goes down each tree to the longest match and then up, in all
 trees at once and one bit at a time, until enough vectors share the prefix.
 These are compared with the query exactly.
 
-The index is a table with one row per block of vectors, each with its own
-forest, so it is built without a shuffle and a search needs one block at a
-time.  Queries are broadcast in bounded batches.
+The index is a table with one row per block of vectors of similar length, each
+with its own forest, so a search needs one block at a time.  Queries are broadcast in bounded batches.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 8192
+#: The longest vector of a block may be so many times as long as its shortest.
+LENGTHS = 1.25
 TREES = 48
 BITS = 24
 #: Share of a block's vectors that a search wants from a tree on average.  It
@@ -61,7 +63,9 @@ def build_index(vectors: DataFrame, trees: int = TREES, bits: int = BITS, block_
     """One row per block of up to ``block_rows`` vectors (from :func:`usable_vectors`, all of one length).
 
     Largest inner product is turned into smallest angle by one more dimension
-    that brings all vectors of a block to the length of its longest.
+    that brings all vectors of a block to the length of its longest.  That
+    dimension would hide the others if lengths differed much, so vectors are
+    dealt out by length first.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block(ids: np.ndarray, v: np.ndarray) -> pa.RecordBatch:
@@ -73,20 +77,27 @@ def build_index(vectors: DataFrame, trees: int = TREES, bits: int = BITS, block_
             return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in values],
                                               ["ids", "vectors", "strings", "orders"])
 
-        ids, held, n = [], [], 0
+        ids, held, n, band = [], [], 0, None
         for batch in batches:
-            for at in range(0, batch.num_rows, block_rows):
-                part = batch.slice(at, block_rows)
-                ids.append(part.column(0).to_numpy())
-                held.append(_matrix(part.column(1)))
-                n += part.num_rows
-                if n >= block_rows:
-                    yield block(np.concatenate(ids), np.concatenate(held))
-                    ids, held, n = [], [], 0
+            bands, at = batch.column(2).to_numpy(), 0
+            for end in [*(np.flatnonzero(np.diff(bands)) + 1).tolist(), batch.num_rows]:
+                while at < end:
+                    if n and (n == block_rows or bands[at] != band):
+                        yield block(np.concatenate(ids), np.concatenate(held))
+                        ids, held, n = [], [], 0
+                    part = batch.slice(at, min(end - at, block_rows - n))
+                    ids.append(part.column(0).to_numpy())
+                    held.append(_matrix(part.column(1)))
+                    n, at, band = n + part.num_rows, at + part.num_rows, bands[at]
         if n:
             yield block(np.concatenate(ids), np.concatenate(held))
 
-    return vectors.select("id", "vector").mapInArrow(blocks, _INDEX)
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    length = F.greatest(F.least(length, F.lit(1e150)), F.lit(1e-150))
+    # some room, as ranges are estimated; equal lengths are told apart by id
+    parts = max(1, math.ceil(vectors.count() / (0.8 * block_rows)))
+    return (vectors.select("id", "vector", F.round(F.log(length) / math.log(LENGTHS)).cast("int").alias("band"))
+            .repartitionByRange(parts, "band", "id").sortWithinPartitions("band", "id").mapInArrow(blocks, _INDEX))
 
 
 def _climb(strings: np.ndarray, orders: np.ndarray, queries: np.ndarray, bits: int, wanted: float) -> Iterator:
