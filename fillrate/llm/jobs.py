@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillrate.llm import (decontamination, importance, lines, mixing, near_duplicates, neighbours, sharding, toxicity,
+from fillrate.llm import (decontamination, importance, lines, mixing, near_duplicates, neighbours, secrets, sharding, toxicity,
                           urls)
 from fillrate.llm.tables import stored
 
@@ -96,3 +96,13 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return lines.LineIndex.build(docs).clean(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many credentials of each kind every document holds, and where."""
+    docs = read(spark, data_dir, "documents").select("doc_id", secrets.secret_spans("text").alias("found"))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    plain = F.filter("found", lambda s: s["kind"] != "literal")
+    return docs.select("doc_id", *[count(kind) for kind in secrets.PATTERNS],
+                       F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
