@@ -207,7 +207,7 @@ def idle_bath_periods(totals: DataFrame, runs: DataFrame, timeline: DataFrame) -
 def _weekly_series(totals: DataFrame, timeline: DataFrame) -> DataFrame:
     """Productivity of every active bath in every closed week, 0 when idle."""
     weeks = (closed_periods(reporting_periods(timeline)).where(F.col("period_type") == "Weekly")
-             .select("period_start", "period_id"))
+             .select("period_start", "period_id").distinct())  # a calendar row may be repeated
     labels = bounded_broadcast(weeks.select("period_id").where(F.col("period_id").isNotNull()).distinct())
     baths = totals.join(labels, "period_id", "left_semi").select(*BATH_KEY).distinct()
     grid = _expand(baths, weeks, ["period_start", "period_id"])

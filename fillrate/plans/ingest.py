@@ -1,10 +1,11 @@
 """Loading extract files into the run, tag and calendar tables exactly once.
 
-Each call parses only the files not yet in the store's file ledger and
-commits, in one commit, the loaded rows of every target, the quarantined
-lines and the ledger rows of those files.  A rerun finds every file in the
-ledger and loads nothing; a run that stopped before its commit left nothing
-visible, so the next run loads the same files again without duplicates.
+Each call parses only the lines that the store doesn't hold yet and commits,
+in one commit, the loaded rows of every target, the quarantined lines and the
+ledger's counts for those lines.  A rerun finds every line and loads nothing;
+of a file that has grown it loads the added lines.  A run that stopped before
+its commit left nothing visible, so the next run loads the same lines again
+without duplicates.
 """
 
 from __future__ import annotations
@@ -12,23 +13,27 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fillrate.operators.broadcast import bounded_broadcast
 from fillrate.sources import extracts
 from fillrate.sources.store import TableStore
 
 
 def ingest_extracts(store: TableStore, lines: DataFrame,
                     kinds: tuple[str, ...] = ("runs", "tags", "timeline")) -> bool:
-    """Append the not yet loaded files among ``lines`` to the store.
+    """Append the not yet loaded lines among ``lines`` to the store.
 
     Returns True if a batch was committed.
     """
     pending = lines.where(extracts.extract_kind().isin(list(kinds)))
     if store.exists("files"):
-        done = store.read("files").select("file_name").distinct()
-        pending = pending.join(bounded_broadcast(done), "file_name", "left_anti")
+        line = ["file_name", "line_no"]
+        # the header is in no table; the ledger has a row for each file whose header was read
+        known = store.read("files").select("file_name", F.lit(1).alias("line_no"))
+        for name in (*kinds, "quarantine"):
+            known = known.unionByName(store.read(name).select(*line))
+        pending = pending.join(known, line, "left_anti")
     if pending.limit(1).count() == 0:
         return False
     uniq = extracts.unique_lines(pending)
@@ -53,7 +58,9 @@ def loaded_table(store: TableStore, kind: str) -> DataFrame:
 
 def file_ledger(store: TableStore) -> DataFrame:
     """Per loaded file: target, data lines, loaded and rejected counts."""
-    return store.read("files", extracts.FILE_SUMMARY_SCHEMA)
+    counts = ["data_lines", "loaded", "rejected"]
+    return (store.read("files", extracts.FILE_SUMMARY_SCHEMA).groupBy("file_name", "target")
+            .agg(*[F.sum(c).alias(c) for c in counts]))
 
 
 def quarantine(store: TableStore) -> DataFrame:

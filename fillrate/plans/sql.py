@@ -346,7 +346,7 @@ WHERE rp.period_end IS NOT NULL AND rp.period_id IS NOT NULL
                   AND t.equipment_id = b.equipment_id AND t.bath_no = b.bath_no)"""
 
 _WEEKLY_CTE = """,
-weeks AS (SELECT period_start, period_id FROM rp WHERE period_type = 'Weekly' AND period_end IS NOT NULL),
+weeks AS (SELECT DISTINCT period_start, period_id FROM rp WHERE period_type = 'Weekly' AND period_end IS NOT NULL),
 week_baths AS (
   SELECT DISTINCT t.equipment_id, t.bath_no FROM bath_totals t
   WHERE t.period_id IN (SELECT period_id FROM weeks)
