@@ -1,162 +1,20 @@
-"""Reference SQL (DuckDB dialect) stating what each batch job returns.
+"""Reference SQL (DuckDB dialect) stating what batch jobs return.
 
-The tests run these over the same Parquet tables, registered as views under
-their table names, and compare the results with the Spark jobs.
+The statements read the input tables under their names.  Those of later
+analyses also read the stages that the report is built from, again under the
+names of the jobs that return them (``run_totals``, ``run_productivity``,
+``run_keys``, ``period_labels``, ``reporting_periods``, ``bath_period_totals``).
 """
 
-# Run productivity per run key: tags paired with every capacity row of equal
-# fixture type and product size.
-_RUN_PRODUCTIVITY_CTE = """
-cap_pairs AS (
-  SELECT t.*, c.uid AS capacity_uid, c.bath_capacity
-  FROM run_tags t LEFT JOIN bath_capacity c
-    ON t.fixture_type = c.fixture_type AND t.product_size = c.product_size
-),
-totals AS (
-  SELECT equipment_id, bath_no, run_number,
-         SUM(COALESCE(wo_quantity, 0))::BIGINT AS quantity,
-         MIN(COALESCE(bath_capacity, 0))::BIGINT AS capacity
-  FROM cap_pairs GROUP BY equipment_id, bath_no, run_number
-),
-prod AS (
-  SELECT equipment_id || ' | ' || CAST(bath_no AS VARCHAR) || ' | ' || CAST(run_number AS VARCHAR) AS run_id,
-         equipment_id, bath_no, run_number, quantity, capacity,
-         CASE WHEN capacity <> 0 THEN quantity::DOUBLE / capacity::DOUBLE ELSE 0.0 END AS productivity
-  FROM totals
-)"""
-
-_PERIODS_CTE = """
-labelled AS (
-  SELECT *, CASE period_type
-      WHEN 'Shiftly' THEN strftime(period_start, '%Y.%m.%d') || if(period_start::TIME <= TIME '07:00:00', ' AM', ' PM')
-      WHEN 'Weekly' THEN trim(period_name) || ' | ' || period_year
-      WHEN 'Monthly' THEN 'Month ' || period_interval || ' | ' || period_year END AS period_id
-  FROM report_timeline
-),
-rp AS (
-  SELECT period_id, period_start, next_start AS period_end,
-         date_diff('minute', period_start, next_start)::BIGINT AS period_minutes,
-         period_type, period_year, period_interval, period_name
-  FROM (SELECT *, lead(period_start) OVER (PARTITION BY period_type ORDER BY period_start NULLS FIRST,
-                    period_year NULLS FIRST, period_interval NULLS FIRST, period_name NULLS FIRST) AS next_start
-        FROM labelled)
-)"""
-
-_DETAILS_CTE = """
-details AS (
-  SELECT p.run_id, p.equipment_id, p.bath_no, p.run_number, p.quantity, p.productivity,
-         r.start_time, r.stop_time, r.status
-  FROM prod p JOIN bench_runs r
-    ON p.equipment_id = r.equipment_id AND p.bath_no = r.bath_no AND p.run_number = r.run_number
-  WHERE r.stop_time >= r.start_time
-)"""
-
-# A run and a period that touch give one row for each case that holds.
-_ALLOCATIONS_CTE = """
-touching AS (
-  SELECT *, unnest(list_filter([
-      {'overlap_type': 'Full Run', 'holds': start_time >= period_start AND stop_time <= period_end,
-       'since': start_time, 'until': stop_time},
-      {'overlap_type': 'Partial Run. Start in Period', 'holds': start_time >= period_start AND stop_time > period_end,
-       'since': start_time, 'until': period_end},
-      {'overlap_type': 'Partial Run. End in Period', 'holds': start_time < period_start AND stop_time <= period_end,
-       'since': period_start, 'until': stop_time},
-      {'overlap_type': 'Full Reporting Period', 'holds': start_time <= period_start AND stop_time >= period_end,
-       'since': period_start, 'until': period_end}], lambda c: c.holds), max_depth := 2)
-  FROM details, rp WHERE start_time <= period_end AND stop_time >= period_start
-),
-allocations AS (
-  SELECT period_id, period_start, period_end, period_minutes, run_id, equipment_id, bath_no, run_number, quantity,
-         productivity, start_time, stop_time, date_diff('minute', start_time, stop_time)::BIGINT AS run_minutes,
-         overlap_type, date_diff('minute', since, until)::BIGINT AS contributing_minutes
-  FROM touching
-)"""
-
-# A run counts in a period by the share of the period's minutes that it fills.
-_WEIGHTED_CTE = """
-weighted AS (
-  SELECT run_id, equipment_id, bath_no, period_id, productivity, quantity, share AS weighting,
-         share * productivity AS weighted_productivity
-  FROM (SELECT *, contributing_minutes::DOUBLE / period_minutes AS share FROM allocations)
-),
-bath_totals AS (
-  SELECT period_id, equipment_id, bath_no, sum(quantity)::BIGINT AS quantity,
-         sum(weighted_productivity::DECIMAL(38,12))::DOUBLE AS productivity
-  FROM weighted GROUP BY ALL
-)"""
-
-_CORE = "WITH" + ",".join([_RUN_PRODUCTIVITY_CTE, _PERIODS_CTE, _DETAILS_CTE,
-                           _ALLOCATIONS_CTE, _WEIGHTED_CTE])
-
-ATTACH_CAPACITY_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + """
-SELECT uid, equipment_id, bath_no, run_number, nth_tag, wo, leach_depth, fixture_type, wo_item,
-       wo_quantity, wo_releach, product_size, capacity_uid, bath_capacity FROM cap_pairs"""
-
-RUN_TOTALS_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + "\nSELECT * FROM totals"
-
-RUN_PRODUCTIVITY_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + """
-SELECT run_id, equipment_id, bath_no, run_number, quantity, productivity FROM prod"""
-
-RUN_KEYS_SQL = """
-SELECT *, equipment_id || ' | ' || CAST(bath_no AS VARCHAR) || ' | ' || CAST(run_number AS VARCHAR) AS run_id
-FROM bench_runs"""
-
 VALID_RUNS_SQL = "SELECT * FROM bench_runs WHERE stop_time >= start_time"
 
-RUN_DETAILS_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + "," + _DETAILS_CTE + "\nSELECT * FROM details"
-
-PERIOD_LABELS_SQL = "WITH" + _PERIODS_CTE + """
-SELECT period_start, period_type, period_year, period_interval, period_name, period_id FROM labelled"""
-
-REPORTING_PERIODS_SQL = "WITH" + _PERIODS_CTE + "\nSELECT * FROM rp"
-
-RUN_PERIOD_ALLOCATIONS_SQL = _CORE + "\nSELECT * FROM allocations"
-
-
-def _of_type(label: str) -> str:
-    return _CORE + f"\nSELECT * FROM allocations WHERE overlap_type = '{label}'"
-
-
-RUNS_INSIDE_PERIOD_SQL = _of_type("Full Run")
-RUNS_STARTING_IN_PERIOD_SQL = _of_type("Partial Run. Start in Period")
-RUNS_ENDING_IN_PERIOD_SQL = _of_type("Partial Run. End in Period")
-RUNS_COVERING_PERIOD_SQL = _of_type("Full Reporting Period")
-
-WEIGHTED_ALLOCATIONS_SQL = _CORE + "\nSELECT * FROM weighted"
-
-BATH_PERIOD_TOTALS_SQL = _CORE + "\nSELECT * FROM bath_totals"
-
-_REPORT = """
-SELECT rp.*, equipment_id, bath_no, quantity, productivity FROM bath_totals JOIN rp USING (period_id)"""
-
-BATH_PRODUCTIVITY_REPORT_SQL = _CORE + _REPORT
-
-ATTACH_PERIODS_SQL = BATH_PRODUCTIVITY_REPORT_SQL
-
 DISTINCT_BATHS_SQL = "SELECT DISTINCT equipment_id, bath_no FROM bench_runs"
 
-PERIOD_BATH_GRID_SQL = "WITH" + _PERIODS_CTE + """,
-baths AS (SELECT DISTINCT equipment_id, bath_no FROM bench_runs)
-SELECT l.period_id, l.period_start, l.period_type, l.period_year, l.period_interval, l.period_name,
-       b.equipment_id, b.bath_no
-FROM labelled l, baths b"""
-
-# Every period and bath, with zeros where nothing ran.
-DENSE_PRODUCTIVITY_REPORT_SQL = _CORE + """,
-report AS (""" + _REPORT + """)
-SELECT p.period_id, p.period_start, p.period_type, p.period_year, p.period_interval, p.period_name,
-       b.equipment_id, b.bath_no, ifnull(r.quantity, 0) AS quantity, ifnull(r.productivity, 0) AS productivity
-FROM labelled p CROSS JOIN (SELECT DISTINCT equipment_id, bath_no FROM bench_runs) b
-LEFT JOIN report r ON (r.period_id, r.equipment_id, r.bath_no) = (p.period_id, b.equipment_id, b.bath_no)"""
-
-DENSE_REPORT_AS_WRITTEN_SQL = DENSE_PRODUCTIVITY_REPORT_SQL + " WHERE r.period_id IS NOT NULL"
-
 # ---------------------------------------------------------------- data quality
 
 INVERTED_RUNS_SQL = """
-SELECT *, equipment_id || ' | ' || CAST(bath_no AS VARCHAR) || ' | ' || CAST(run_number AS VARCHAR) AS run_id,
-       date_diff('minute', stop_time, start_time)::BIGINT AS minutes_inverted
-FROM bench_runs WHERE stop_time < start_time"""
+SELECT *, date_diff('minute', stop_time, start_time)::BIGINT AS minutes_inverted
+FROM run_keys WHERE stop_time < start_time"""
 
 OPEN_RUNS_SQL = """
 SELECT *, CASE WHEN start_time IS NULL AND stop_time IS NULL THEN 'both'
@@ -195,8 +53,12 @@ MIXED_FIXTURE_RUNS_SQL = """
 SELECT equipment_id, bath_no, run_number, COUNT(DISTINCT fixture_type) AS fixture_types, COUNT(*) AS tags
 FROM run_tags GROUP BY equipment_id, bath_no, run_number HAVING COUNT(DISTINCT fixture_type) >= 2"""
 
-OVER_CAPACITY_RUNS_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + """
-SELECT equipment_id, bath_no, run_number, quantity, capacity, productivity FROM prod WHERE productivity > 1"""
+OVER_CAPACITY_RUNS_SQL = """
+SELECT t.*, productivity
+FROM run_totals t JOIN run_productivity p
+  ON t.equipment_id IS NOT DISTINCT FROM p.equipment_id AND t.bath_no IS NOT DISTINCT FROM p.bath_no
+  AND t.run_number IS NOT DISTINCT FROM p.run_number
+WHERE productivity > 1"""
 
 UNMATCHED_CAPACITY_TAGS_SQL = """
 WITH combos AS (
@@ -214,24 +76,24 @@ SELECT product_size, fixture_type, COUNT(*) AS entries, MIN(bath_capacity) AS mi
 FROM bath_capacity WHERE product_size IS NOT NULL AND fixture_type IS NOT NULL
 GROUP BY product_size, fixture_type HAVING COUNT(*) >= 2"""
 
-PERIOD_LABEL_COLLISIONS_SQL = "WITH" + _PERIODS_CTE + """
+PERIOD_LABEL_COLLISIONS_SQL = """
 SELECT period_id, COUNT(*) AS rows, MIN(period_start) AS first_start, MAX(period_start) AS last_start
-FROM labelled WHERE period_id IS NOT NULL GROUP BY period_id HAVING COUNT(*) >= 2"""
+FROM period_labels WHERE period_id IS NOT NULL GROUP BY period_id HAVING COUNT(*) >= 2"""
 
-ZERO_LENGTH_PERIODS_SQL = "WITH" + _PERIODS_CTE + """
-SELECT * FROM rp WHERE period_end IS NOT NULL AND period_minutes = 0"""
+ZERO_LENGTH_PERIODS_SQL = """
+SELECT * FROM reporting_periods rp WHERE period_end IS NOT NULL AND period_minutes = 0"""
 
-OPEN_PERIODS_SQL = "WITH" + _PERIODS_CTE + "\nSELECT * FROM rp WHERE period_end IS NULL"
+OPEN_PERIODS_SQL = "SELECT * FROM reporting_periods WHERE period_end IS NULL"
 
 REPEATED_TAG_ROWS_SQL = """
 SELECT uid, equipment_id, bath_no, run_number, nth_tag, wo, leach_depth, fixture_type, wo_item,
        wo_quantity, wo_releach, product_size, COUNT(*) AS copies
 FROM run_tags GROUP BY ALL HAVING COUNT(*) >= 2"""
 
-RUNS_OUTSIDE_CALENDAR_SQL = "WITH" + _PERIODS_CTE + """
+RUNS_OUTSIDE_CALENDAR_SQL = """
 SELECT * FROM bench_runs r
 WHERE r.stop_time >= r.start_time
-  AND NOT EXISTS (SELECT 1 FROM rp WHERE rp.period_end IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM reporting_periods rp WHERE rp.period_end IS NOT NULL
                   AND r.start_time <= rp.period_end AND r.stop_time >= rp.period_start)"""
 
 _CHECK_SQL = {
@@ -251,36 +113,6 @@ DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
 
 # ---------------------------------------------------------------- analyses
 
-RUN_PRODUCTIVITY_BY_TAG_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + """
-SELECT equipment_id, bath_no, run_number, SUM(COALESCE(wo_quantity, 0))::BIGINT AS quantity,
-       SUM((CASE WHEN COALESCE(bath_capacity, 0) <> 0
-                           THEN COALESCE(wo_quantity, 0)::DOUBLE / bath_capacity::DOUBLE ELSE 0.0 END)::DECIMAL(38,12))::DOUBLE AS productivity
-FROM cap_pairs GROUP BY equipment_id, bath_no, run_number"""
-
-_BY_TAG_CORE = _CORE.replace(
-    "  FROM prod p JOIN bench_runs r", "  FROM prod_by_tag p JOIN bench_runs r").replace(
-    _RUN_PRODUCTIVITY_CTE,
-    _RUN_PRODUCTIVITY_CTE + """,
-prod_by_tag AS (
-  SELECT equipment_id || ' | ' || CAST(bath_no AS VARCHAR) || ' | ' || CAST(run_number AS VARCHAR) AS run_id,
-         equipment_id, bath_no, run_number, SUM(COALESCE(wo_quantity, 0))::BIGINT AS quantity,
-         SUM((CASE WHEN COALESCE(bath_capacity, 0) <> 0
-                             THEN COALESCE(wo_quantity, 0)::DOUBLE / bath_capacity::DOUBLE ELSE 0.0 END)::DECIMAL(38,12))::DOUBLE AS productivity
-  FROM cap_pairs GROUP BY equipment_id, bath_no, run_number
-)""")
-
-PRODUCTIVITY_BY_TAG_REPORT_SQL = _BY_TAG_CORE + """
-SELECT rp.period_id, rp.period_start, rp.period_end, rp.period_minutes, rp.period_type, rp.period_year,
-       rp.period_interval, rp.period_name, b.equipment_id, b.bath_no, b.quantity, b.productivity
-FROM rp JOIN bath_totals b ON rp.period_id = b.period_id"""
-
-MATERIALIZE_REPORT_STAGES_SQL = _CORE + """
-SELECT 'run_productivity' AS stage, (SELECT COUNT(*) FROM prod) AS rows_written
-UNION ALL SELECT 'run_details', (SELECT COUNT(*) FROM details)
-UNION ALL SELECT 'reporting_periods', (SELECT COUNT(*) FROM rp)
-UNION ALL SELECT 'run_period_allocations', (SELECT COUNT(*) FROM allocations)
-UNION ALL SELECT 'bath_period_totals', (SELECT COUNT(*) FROM bath_totals)"""
-
 _DURATIONS_CTE = """
 durations AS (
   SELECT *, date_diff('minute', start_time, stop_time)::BIGINT AS run_minutes FROM bench_runs
@@ -293,11 +125,11 @@ SELECT equipment_id, bath_no, COUNT(*) AS runs, SUM(run_minutes)::BIGINT AS tota
        SUM(run_minutes)::DOUBLE / COUNT(*) AS mean_minutes
 FROM durations GROUP BY equipment_id, bath_no"""
 
-PRODUCTIVITY_HISTOGRAM_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + """,
-fractions AS (
+PRODUCTIVITY_HISTOGRAM_SQL = """
+WITH fractions AS (
   SELECT equipment_id, capacity,
          CASE WHEN capacity < 0 THEN -10 * quantity ELSE 10 * quantity END AS num, abs(capacity) AS den
-  FROM totals WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
+  FROM run_totals WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
 ), buckets AS (
   SELECT equipment_id,
          CASE WHEN capacity = 0 THEN 0 ELSE (num - ((num % den) + den) % den) // den END AS k
@@ -315,63 +147,63 @@ SELECT CAST(row_number() OVER (ORDER BY quantity DESC, wo_item ASC NULLS LAST) A
        wo_item, quantity, tags, runs
 FROM items ORDER BY quantity DESC, wo_item ASC NULLS LAST LIMIT 20"""
 
-BENCH_PERIOD_PRODUCTIVITY_SQL = _CORE + """,
-bench_baths AS (
+BENCH_PERIOD_PRODUCTIVITY_SQL = """
+WITH bench_baths AS (
   SELECT equipment_id, COUNT(DISTINCT bath_no) AS baths FROM bench_runs
   WHERE bath_no IS NOT NULL GROUP BY equipment_id
 ), per_bench AS (
   SELECT period_id, equipment_id, SUM(quantity)::BIGINT AS quantity, COUNT(*) AS active_baths,
          SUM((productivity)::DECIMAL(38,12))::DOUBLE AS total
-  FROM bath_totals WHERE period_id IS NOT NULL GROUP BY period_id, equipment_id
+  FROM bath_period_totals WHERE period_id IS NOT NULL GROUP BY period_id, equipment_id
 )
 SELECT p.period_id, p.equipment_id, p.quantity, p.active_baths, COALESCE(b.baths, 0) AS baths,
        CASE WHEN b.baths > 0 THEN p.total / b.baths END AS productivity
 FROM per_bench p LEFT JOIN bench_baths b USING (equipment_id)"""
 
-TOP_BATHS_PER_PERIOD_SQL = _CORE + """,
-ranked AS (
+TOP_BATHS_PER_PERIOD_SQL = """
+WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY period_id ORDER BY productivity DESC,
                                equipment_id ASC NULLS LAST, bath_no ASC NULLS LAST) AS rank
-  FROM bath_totals WHERE period_id IS NOT NULL
+  FROM bath_period_totals WHERE period_id IS NOT NULL
 )
 SELECT period_id, CAST(rank AS INTEGER) AS rank, equipment_id, bath_no, quantity, productivity
 FROM ranked WHERE rank <= 10"""
 
-IDLE_BATH_PERIODS_SQL = _CORE + """,
-baths AS (SELECT DISTINCT equipment_id, bath_no FROM bench_runs WHERE bath_no IS NOT NULL)
+IDLE_BATH_PERIODS_SQL = """
+WITH baths AS (SELECT DISTINCT equipment_id, bath_no FROM bench_runs WHERE bath_no IS NOT NULL)
 SELECT rp.period_id, rp.period_type, rp.period_start, b.equipment_id, b.bath_no
-FROM rp, baths b
+FROM reporting_periods rp, baths b
 WHERE rp.period_end IS NOT NULL AND rp.period_id IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM bath_totals t WHERE t.period_id = rp.period_id
+  AND NOT EXISTS (SELECT 1 FROM bath_period_totals t WHERE t.period_id = rp.period_id
                   AND t.equipment_id = b.equipment_id AND t.bath_no = b.bath_no)"""
 
-_WEEKLY_CTE = """,
-weeks AS (SELECT DISTINCT period_start, period_id FROM rp WHERE period_type = 'Weekly' AND period_end IS NOT NULL),
+_WEEKLY_CTE = """
+WITH weeks AS (SELECT DISTINCT period_start, period_id FROM reporting_periods rp WHERE period_type = 'Weekly' AND period_end IS NOT NULL),
 week_baths AS (
-  SELECT DISTINCT t.equipment_id, t.bath_no FROM bath_totals t
+  SELECT DISTINCT t.equipment_id, t.bath_no FROM bath_period_totals t
   WHERE t.period_id IN (SELECT period_id FROM weeks)
 ),
 series AS (
   SELECT w.period_start, w.period_id, b.equipment_id, b.bath_no, COALESCE(t.productivity, 0.0) AS productivity
   FROM weeks w CROSS JOIN week_baths b
-  LEFT JOIN bath_totals t ON t.period_id = w.period_id AND t.equipment_id = b.equipment_id
+  LEFT JOIN bath_period_totals t ON t.period_id = w.period_id AND t.equipment_id = b.equipment_id
                          AND t.bath_no = b.bath_no
 )"""
 
-WEEKLY_PRODUCTIVITY_CHANGE_SQL = _CORE + _WEEKLY_CTE + """
+WEEKLY_PRODUCTIVITY_CHANGE_SQL = _WEEKLY_CTE + """
 SELECT period_start, period_id, equipment_id, bath_no, productivity,
        lag(productivity) OVER (PARTITION BY equipment_id, bath_no ORDER BY period_start) AS previous,
        productivity - lag(productivity) OVER (PARTITION BY equipment_id, bath_no ORDER BY period_start) AS change
 FROM series"""
 
-SHIFT_NAME_COMPARISON_SQL = _CORE + """,
-shifts AS (SELECT period_id, trim(period_name) AS shift_name FROM rp
+SHIFT_NAME_COMPARISON_SQL = """
+WITH shifts AS (SELECT period_id, trim(period_name) AS shift_name FROM reporting_periods rp
            WHERE period_type = 'Shiftly' AND period_end IS NOT NULL),
 per_name AS (SELECT shift_name, COUNT(*) AS shifts FROM shifts GROUP BY shift_name),
 active AS (
   SELECT t.equipment_id, t.bath_no, s.shift_name, COUNT(*) AS active_shifts,
          SUM((t.productivity)::DECIMAL(38,12))::DOUBLE AS total
-  FROM bath_totals t JOIN shifts s ON t.period_id = s.period_id
+  FROM bath_period_totals t JOIN shifts s ON t.period_id = s.period_id
   GROUP BY t.equipment_id, t.bath_no, s.shift_name
 )
 SELECT a.equipment_id, a.bath_no, a.shift_name, a.active_shifts, p.shifts, a.total / p.shifts AS mean_productivity
@@ -403,8 +235,8 @@ FROM spans a JOIN spans b ON a.equipment_id = b.equipment_id AND a.bath_no = b.b
   AND a.run_number < b.run_number
   AND greatest(a.start_time, b.start_time) < least(a.stop_time, b.stop_time)"""
 
-BATH_OCCUPANCY_MINUTES_SQL = "WITH" + _PERIODS_CTE + """,
-closed AS (SELECT DISTINCT period_type, period_start, period_end FROM rp WHERE period_end > period_start),
+BATH_OCCUPANCY_MINUTES_SQL = """
+WITH closed AS (SELECT DISTINCT period_type, period_start, period_end FROM reporting_periods rp WHERE period_end > period_start),
 runs AS (
   SELECT * FROM bench_runs
   WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
@@ -447,12 +279,6 @@ FROM ranked WHERE rn = 1"""
 
 STREAMING_RUN_HEADER_MERGE_SQL = MERGE_RUN_HEADERS_SQL
 
-STREAMING_RUN_PRODUCTIVITY_SQL = "WITH" + _RUN_PRODUCTIVITY_CTE + """
-SELECT equipment_id, bath_no, run_number, quantity, productivity FROM prod"""
-
-STREAMING_BATH_REPORT_SQL = BATH_PRODUCTIVITY_REPORT_SQL
-INCREMENTAL_REPORT_UPDATE_SQL = BATH_PRODUCTIVITY_REPORT_SQL
-
 LATE_HEADER_ARRIVALS_SQL = """
 WITH rows AS (
   SELECT split_part(equipment_id, '-', 1) AS site,

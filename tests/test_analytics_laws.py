@@ -8,6 +8,7 @@ import pytest
 
 from fillrate.plans import jobs
 from tests.compare import duck
+from tests.stages import add_stages
 
 
 def test_approx_distinct_work_orders_within_tolerance(spark, sf001):
@@ -46,9 +47,9 @@ def test_run_minute_quantiles_are_members_within_rank_error(spark, sf001):
 
 
 def test_period_productivity_quantiles(spark, sf001):
-    from fillrate.plans import sql
     con = duck(sf001)
-    totals = con.execute(sql.BATH_PERIOD_TOTALS_SQL).fetchall()
+    add_stages(con)
+    totals = con.execute("SELECT * FROM bath_period_totals").fetchall()
     groups = defaultdict(list)
     for pid, _eq, _bath, _q, p in totals:
         if pid is not None:

@@ -1,4 +1,4 @@
-"""Analyses with a fully determined result equal their reference SQL."""
+"""Analyses with a fully determined result equal their reference SQL or plain stage."""
 
 import os
 
@@ -6,6 +6,7 @@ import pytest
 
 from fillrate.plans import jobs, sql
 from tests.compare import assert_same_rows, duck
+from tests.stages import add_stages
 
 CHECKED = [
     "run_productivity_by_tag", "productivity_by_tag_report", "materialize_report_stages",
@@ -28,4 +29,6 @@ def test_analysis_matches_sql(spark, data_root, folder, name):
         pytest.skip("divides by zero-minute periods on the odd tables")
     d = os.path.join(data_root, folder)
     df = getattr(jobs, name)(spark, d)
-    assert_same_rows(df, duck(d), getattr(sql, name.upper() + "_SQL"))
+    con = duck(d)
+    add_stages(con)
+    assert_same_rows(df, con, getattr(sql, name.upper() + "_SQL", f"SELECT * FROM {name}"))

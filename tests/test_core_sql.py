@@ -1,4 +1,4 @@
-"""Each batch job equals its reference SQL over the sf0.01 tables."""
+"""Each job of the report equals the plain computation of its stage."""
 
 import os
 
@@ -6,6 +6,7 @@ import pytest
 
 from fillrate.plans import jobs, sql
 from tests.compare import assert_same_rows, duck
+from tests.stages import add_stages
 
 CHECKED = [
     "attach_capacity", "run_totals", "run_productivity", "run_keys", "valid_runs", "run_details",
@@ -24,12 +25,13 @@ WEIGHTED = {"weighted_allocations", "bath_period_totals", "attach_periods",
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_sql(spark, data_root, folder, name):
+def test_job_matches_plain_stage(spark, data_root, folder, name):
     d = os.path.join(data_root, folder)
     con = duck(d)
     if folder == "odd" and name in WEIGHTED:
         with pytest.raises(Exception, match="zero-minute reporting period"):
             getattr(jobs, name)(spark, d).collect()
         return
-    df = getattr(jobs, name)(spark, d)
-    assert_same_rows(df, con, getattr(sql, name.upper() + "_SQL"))
+    add_stages(con)
+    stated = {"valid_runs": sql.VALID_RUNS_SQL, "distinct_baths": sql.DISTINCT_BATHS_SQL}
+    assert_same_rows(getattr(jobs, name)(spark, d), con, stated.get(name, f"SELECT * FROM {name}"))

@@ -6,6 +6,7 @@ import pytest
 
 from fillrate.plans import jobs, sql
 from tests.compare import assert_same_rows, duck
+from tests.stages import add_stages
 
 CHECKS = [
     "inverted_runs", "open_runs", "duplicate_run_headers", "headers_without_tags",
@@ -20,4 +21,6 @@ CHECKS = [
 def test_check_matches_sql(spark, data_root, folder, name):
     d = os.path.join(data_root, folder)
     df = getattr(jobs, name)(spark, d)
-    assert_same_rows(df, duck(d), getattr(sql, name.upper() + "_SQL"))
+    con = duck(d)
+    add_stages(con)
+    assert_same_rows(df, con, getattr(sql, name.upper() + "_SQL"))

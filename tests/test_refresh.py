@@ -3,9 +3,10 @@
 import duckdb
 import pandas as pd
 
-from fillrate.plans import jobs, sql
+from fillrate.plans import jobs
 from tests.compare import TABLES, assert_same_rows
 from tests.extract_reference import kind_of, parse
+from tests.stages import add_stages
 
 RUN_COLS = ["equipment_id", "bath_no", "run_number", "start_time", "stop_time", "status"]
 TAG_COLS = ["uid", "equipment_id", "bath_no", "run_number", "nth_tag", "wo", "leach_depth", "fixture_type",
@@ -40,6 +41,7 @@ def test_refresh_job_matches_report_over_all_sources(spark, sf0001):
                 f"UNION ALL SELECT {tag_sel} FROM ext_tags")
     con.execute("CREATE VIEW report_timeline AS SELECT * FROM src_report_timeline")
     con.execute("CREATE VIEW bath_capacity AS SELECT * FROM src_bath_capacity")
-    assert_same_rows(jobs.report_refresh_job(spark, sf0001), con, sql.BATH_PRODUCTIVITY_REPORT_SQL)
+    add_stages(con)
+    assert_same_rows(jobs.report_refresh_job(spark, sf0001), con, "SELECT * FROM bath_productivity_report")
     # A rerun loads no file twice and gives the same report.
-    assert_same_rows(jobs.report_refresh_job(spark, sf0001), con, sql.BATH_PRODUCTIVITY_REPORT_SQL)
+    assert_same_rows(jobs.report_refresh_job(spark, sf0001), con, "SELECT * FROM bath_productivity_report")

@@ -7,6 +7,7 @@ import pytest
 from fillrate.plans import jobs, sql
 from fillrate.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, duck, rows_of_spark
+from tests.stages import add_stages
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -27,14 +28,17 @@ def test_merge_is_independent_of_batching(spark, sf0001):
     assert sorted(rows_of_spark(merged), key=str) == sorted(rows_of_spark(headers.merge_run_headers(runs)), key=str)
 
 
-@pytest.mark.parametrize("name", ["streaming_run_header_merge", "streaming_run_productivity",
-                                  "streaming_bath_report"])
-def test_stream_drains_to_batch_result(spark, sf0001, name):
+@pytest.mark.parametrize("name,result", [
+    ("streaming_run_header_merge", sql.MERGE_RUN_HEADERS_SQL),
+    ("streaming_run_productivity", "SELECT * EXCLUDE run_id FROM run_productivity"),
+    ("streaming_bath_report", "SELECT * FROM bath_productivity_report")])
+def test_stream_drains_to_batch_result(spark, sf0001, name, result):
     con = duck(sf0001)
+    add_stages(con)
     first = getattr(stream_jobs, name)(spark, sf0001)
-    assert_same_rows(first, con, getattr(sql, name.upper() + "_SQL"))
+    assert_same_rows(first, con, result)
     # A rerun resumes from the checkpoint: nothing new, nothing repeated.
-    assert_same_rows(getattr(stream_jobs, name)(spark, sf0001), con, getattr(sql, name.upper() + "_SQL"))
+    assert_same_rows(getattr(stream_jobs, name)(spark, sf0001), con, result)
 
 
 def test_streaming_tag_ingest_equals_batch_load(spark, sf0001):
