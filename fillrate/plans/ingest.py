@@ -11,6 +11,7 @@ without duplicates.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +37,30 @@ def ingest_extracts(store: TableStore, lines: DataFrame,
         pending = pending.join(known, line, "left_anti")
     if pending.limit(1).count() == 0:
         return False
-    uniq = extracts.unique_lines(pending)
-    parsed = {k: extracts.parse_lines(uniq, k) for k in kinds}
-    writes = {k: extracts.loaded_rows(parsed[k], k) for k in kinds}
-    rejected = None
-    for p in parsed.values():
-        r = extracts.rejected_rows(p)
-        rejected = r if rejected is None else rejected.unionByName(r)
-    writes["quarantine"] = rejected
-    writes["files"] = extracts.file_summary(parsed)
-    return store.commit(writes, "append", batch=uuid.uuid4().hex) is not None
+    return store.commit(_tables_of(store, extracts.unique_lines(pending), kinds), "append",
+                        batch=uuid.uuid4().hex) is not None
+
+
+def _tables_of(store: TableStore, lines: DataFrame, kinds: tuple[str, ...]) -> dict[str, DataFrame]:
+    """The rows that ``lines`` add to each target, the quarantine and the ledger.
+
+    Lines are parsed once, into intermediate tables that all of these read.
+    """
+    parsed = {k: store.scratch(extracts.parse_lines(lines, k)) for k in kinds}
+    tables = {k: extracts.loaded_rows(parsed[k], k) for k in kinds}
+    tables["quarantine"] = reduce(DataFrame.unionByName, [extracts.rejected_rows(p) for p in parsed.values()])
+    tables["files"] = extracts.file_summary(parsed)
+    return tables
+
+
+def load_folder(store: TableStore, folder: str) -> None:
+    """Make the store's tables hold exactly what the extract files in ``folder`` say.
+
+    Each target, the quarantine and the ledger replace their earlier versions in
+    one commit, so the folder may also have changed or lost lines since.
+    """
+    lines = extracts.read_extract_folder(store.spark, folder)
+    store.commit(_tables_of(store, lines, ("runs", "tags", "timeline")), "replace")
 
 
 def loaded_table(store: TableStore, kind: str) -> DataFrame:

@@ -18,10 +18,11 @@ from __future__ import annotations
 import re
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fillrate.operators.broadcast import bounded_broadcast
 from fillrate.schemas import RUN_EXTRACT, TAG_EXTRACT, TIMELINE_EXTRACT
 
 # Target of each extract file kind and the schema of its fields in order.
@@ -143,16 +144,24 @@ def rejected_extract_lines(lines: DataFrame) -> DataFrame:
 def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Extract files under ``folder`` as ``(file_name, line_no, line)`` rows.
 
-    Each file is read whole and split into numbered lines (daily extracts
-    are small; the files of a folder spread over the cluster).  File names
-    are relative to ``folder``, e.g. ``S01/wetbench_runs_20250101.csv``.
+    Files of any size are read in splits.  A line's number is its place in its
+    split plus the lines of the file's earlier splits, which a small table with
+    one row per split holds, so the lines themselves are never shuffled or
+    sorted.  Both reads cut the same files into the same splits.  File names are
+    relative to ``folder``, e.g. ``S01/wetbench_runs_20250101.csv``.
     """
     base = folder.rstrip("/")
-    files = (spark.read.text(base, wholetext=True, recursiveFileLookup=True)
-             .withColumn("_path", F.input_file_name()))
+    split = ["_path", "_split"]
+    lines = (spark.read.text(base, lineSep="\n", recursiveFileLookup=True)
+             .select("value", F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_id")))
+    sizes = lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*split, (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1)
+                           .alias("_offset"))
     # the first place where the whole base path stands: a subfolder may repeat its last name
     inside = quote(re.sub(r"^[a-z0-9]+:(//[^/]*)?", "", base).lstrip("./"))
-    rel = F.regexp_replace("_path", "^.*?/" + re.escape(inside) + "/", "")
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    name = F.regexp_replace("_path", "^.*?/" + re.escape(inside) + "/", "")
+    return lines.join(bounded_broadcast(offsets), split).select(
+        name.alias("file_name"), (F.col("_id") + F.col("_offset")).cast("int").alias("line_no"),
+        F.col("value").alias("line"))
