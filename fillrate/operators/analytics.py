@@ -262,7 +262,7 @@ def shift_name_comparison(totals: DataFrame, timeline: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ time within a bath
 
-def _run_spans(runs: DataFrame) -> DataFrame:
+def run_spans(runs: DataFrame) -> DataFrame:
     """Each run key's earliest start and latest stop over its valid headers."""
     return (valid_runs(runs).where(_key_present()).groupBy(*RUN_KEY)
             .agg(F.min("start_time").alias("start_time"), F.max("stop_time").alias("stop_time")))
@@ -276,7 +276,7 @@ def run_gaps(runs: DataFrame) -> DataFrame:
     day takes the first run of the bath's next day with any start, from a
     small per-day summary.  No task ever holds a bath's whole history.
     """
-    spans = _run_spans(runs).withColumn("_day", F.unix_date(F.to_date("start_time")))
+    spans = run_spans(runs).withColumn("_day", F.unix_date(F.to_date("start_time")))
     order = F.struct("start_time", "run_number")
     in_day = Window.partitionBy(*BATH_KEY, "_day").orderBy("start_time", "run_number")
     local = spans.withColumn("_next", F.lead(order).over(in_day))
@@ -302,7 +302,7 @@ def overlapping_runs(runs: DataFrame) -> DataFrame:
     computed per bath-day and stitched with per-day offsets, so no task ever
     sorts a bath's whole history and no group's pairs are enumerated.
     """
-    spans = _run_spans(runs).withColumn("_day", F.to_date("start_time"))
+    spans = run_spans(runs).withColumn("_day", F.to_date("start_time"))
     # Rank within the day of the start, plus the starts of all earlier days.
     local = spans.withColumn("_local", F.row_number().over(
         Window.partitionBy(*BATH_KEY, "_day").orderBy("start_time", "run_number")))

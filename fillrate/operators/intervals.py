@@ -95,7 +95,7 @@ def overlap_join(left: DataFrame, right: DataFrame, left_start: str, left_end: s
 
 
 def allocate_runs(details: DataFrame, periods: DataFrame, bin_minutes: int = DAY_MINUTES,
-                  stats: dict | None = None) -> DataFrame:
+                  stats: dict | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Split each valid run over every closed period it meets.
 
     One row per case that holds for a run-period pair: 'Full Run' (the run
@@ -104,6 +104,7 @@ def allocate_runs(details: DataFrame, periods: DataFrame, bin_minutes: int = DAY
     The last case overlaps the other three on shared edges, so such a pair
     yields two rows, one per case.  Contributing
     minutes run from ``max(s, a)`` to ``min(e, b)``; quantity is not prorated.
+    ``keep`` names further columns of either side for the result.
     """
     pairs = overlap_join(details, periods, "start_time", "stop_time",
                          "period_start", "period_end", bin_minutes, stats)
@@ -119,7 +120,7 @@ def allocate_runs(details: DataFrame, periods: DataFrame, bin_minutes: int = DAY
             .withColumn("overlap_type", F.explode(cases))
             .withColumn("run_minutes", minutes_between(s, e))
             .withColumn("contributing_minutes", minutes_between(F.greatest(s, a), F.least(e, b)))
-            .select(*ALLOCATION_COLUMNS))
+            .select(*ALLOCATION_COLUMNS, *keep))
 
 
 def allocations_of_type(allocations: DataFrame, overlap_type: str) -> DataFrame:

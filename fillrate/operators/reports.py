@@ -33,11 +33,12 @@ REPORT_ORDER = ["period_type", "period_year", "period_interval", "period_start",
 TOTALS_KEY = ["period_id", "equipment_id", "bath_no"]
 
 
-def weight_runs(allocations: DataFrame) -> DataFrame:
+def weight_runs(allocations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Share of the period each allocation row covers, times run productivity.
 
     A zero-minute period that a run touches has no defined share and raises
-    an error instead of producing a value.
+    an error instead of producing a value.  ``keep`` names further columns for
+    the result.
     """
     cm = F.col("contributing_minutes").cast("double")
     pm = F.col("period_minutes").cast("double")
@@ -47,7 +48,7 @@ def weight_runs(allocations: DataFrame) -> DataFrame:
     return (allocations
             .withColumn("weighting", weighting)
             .select("run_id", "equipment_id", "bath_no", "period_id", "productivity", "quantity",
-                    "weighting", (F.col("weighting") * F.col("productivity")).alias("weighted_productivity")))
+                    "weighting", (F.col("weighting") * F.col("productivity")).alias("weighted_productivity"), *keep))
 
 
 def bath_period_totals(weighted: DataFrame) -> DataFrame:

@@ -34,24 +34,25 @@ def attach_capacity(tags: DataFrame, capacity: DataFrame) -> DataFrame:
     return joined.select(*[f.name for f in RUN_TAGS.fields], "capacity_uid", "bath_capacity")
 
 
-def run_totals(tags: DataFrame, capacity: DataFrame) -> DataFrame:
+def run_totals(tags: DataFrame, capacity: DataFrame, part: tuple[str, ...] = ()) -> DataFrame:
     """Per run: summed quantity and smallest capacity over tag-capacity pairs.
 
     NULL quantities and NULL or missing capacities count as 0 before
     aggregating, so a single unmatched tag makes the run's capacity 0.  The
     aggregation is partial on the map side, so a busy bench costs no skew.
+    ``part`` names further tag columns to split each run by.
     """
-    pairs = capacity_pairs(tags, capacity)
-    return pairs.groupBy(*RUN_KEY).agg(
+    pairs = capacity_pairs(tags, capacity, part)
+    return pairs.groupBy(*RUN_KEY, *part).agg(
         F.sum(F.coalesce("wo_quantity", F.lit(0))).alias("quantity"),
         F.min(F.coalesce("bath_capacity", F.lit(0))).alias("capacity"),
     )
 
 
-def capacity_pairs(tags: DataFrame, capacity: DataFrame) -> DataFrame:
-    """Run key, quantity and capacity of every tag-capacity pair (left join)."""
+def capacity_pairs(tags: DataFrame, capacity: DataFrame, part: tuple[str, ...] = ()) -> DataFrame:
+    """Run key, ``part``, quantity and capacity of every tag-capacity pair (left join)."""
     cap = _capacity_side(capacity).select("fixture_type", "product_size", "bath_capacity")
-    slim = tags.select(*RUN_KEY, "fixture_type", "product_size", "wo_quantity")
+    slim = tags.select(*RUN_KEY, *part, "fixture_type", "product_size", "wo_quantity")
     return slim.join(cap, ["fixture_type", "product_size"], "left")
 
 

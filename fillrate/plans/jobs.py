@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillrate.operators import analytics, headers, intervals, periods, quality, reports, runs
+from fillrate.operators import (
+    analytics, bench_names, headers, intervals, losses, periods, quality, reconciliation, reports, restatements, runs,
+    work_orders,
+)
 from fillrate.plans import ingest, refresh
 from fillrate.sources import extracts
 from fillrate.sources.store import job_store
@@ -321,6 +324,33 @@ def work_order_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.work_order_lineage(read_table(spark, data_dir, "run_tags"), store.scratch)
 
 
+def process_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return work_orders.process_failure_rates(t.runs, t.tags)
+
+
+def work_order_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return work_orders.work_order_lead_times(t.runs, t.tags)
+
+
+def productivity_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return losses.productivity_losses(t.runs, t.tags, t.timeline, t.capacity)
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return restatements.report_restatements(t.runs, t.tags, read_table(spark, data_dir, "tag_deliveries"),
+                                            t.timeline, t.capacity)
+
+
+def untidy_bench_name_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    headers_, tags = bench_names.tidy_bench_names(t.runs, t.tags)
+    return reports.order_report(reports.bath_productivity_report(headers_, tags, t.timeline, t.capacity))
+
+
 # ---------------------------------------------------------------- extracts
 
 def _ingest(spark: SparkSession, data_dir: str, job: str, kinds: tuple[str, ...]):
@@ -349,6 +379,18 @@ def rejected_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.rejected_extract_lines(read_table(spark, data_dir, "extract_lines"))
 
 
+def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count delivered lines by whether the tables hold them; the changed and
+    missing ones are kept, by file and line number, as ``lines_to_load``."""
+    t = load_tables(spark, data_dir)
+    lines = read_table(spark, data_dir, "extract_lines")
+    store = job_store(spark, "reconciliation", data_dir)
+    states = store.scratch(reconciliation.line_states(lines, t.runs, "runs").unionByName(
+        reconciliation.line_states(lines, t.tags, "tags")))
+    store.replace("lines_to_load", states.where(F.col("state") != reconciliation.PRESENT))
+    return reconciliation.extract_reconciliation(lines, states)
+
+
 def report_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled refresh: append new run and tag extracts, rebuild the report."""
     t = load_tables(spark, data_dir)

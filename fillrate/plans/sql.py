@@ -3,7 +3,8 @@
 The statements read the input tables under their names.  Those of later
 analyses also read the stages that the report is built from, again under the
 names of the jobs that return them (``run_totals``, ``run_productivity``,
-``run_keys``, ``period_labels``, ``reporting_periods``, ``bath_period_totals``).
+``run_keys``, ``period_labels``, ``reporting_periods``, ``run_period_allocations``,
+``bath_period_totals``).
 """
 
 VALID_RUNS_SQL = "SELECT * FROM bench_runs WHERE stop_time >= start_time"
@@ -261,6 +262,57 @@ SELECT period_type, period_start, period_end, equipment_id, bath_no,
                  / (epoch_us(period_end) - epoch_us(period_start))::DOUBLE END AS occupancy
 FROM swept GROUP BY period_type, period_start, period_end, equipment_id, bath_no"""
 
+PROCESS_FAILURE_RATES_SQL = """
+WITH runs AS (
+  SELECT equipment_id, bath_no, run_number, min(start_time) AS start_time,
+         coalesce(bool_or(status = 'Completed'), false) AS completed
+  FROM bench_runs
+  WHERE equipment_id IS NOT NULL AND bath_no IS NOT NULL AND run_number IS NOT NULL
+  GROUP BY ALL
+), orders AS (
+  SELECT DISTINCT equipment_id, bath_no, run_number, start_time, wo, wo_releach
+  FROM run_tags JOIN runs USING (equipment_id, bath_no, run_number)
+  WHERE wo IS NOT NULL AND start_time IS NOT NULL
+), redone AS (
+  SELECT DISTINCT a.equipment_id, a.bath_no, a.run_number, true AS again
+  FROM orders a JOIN orders b ON a.wo = b.wo AND b.start_time > a.start_time AND b.wo_releach = 1
+  WHERE NOT EXISTS (SELECT 1 FROM orders c
+                    WHERE c.wo = a.wo AND c.start_time > a.start_time AND c.start_time < b.start_time)
+)
+SELECT equipment_id, bath_no, count(*) AS runs, count(*) FILTER (WHERE NOT completed) AS unfinished_runs,
+       count(again) AS redone_runs, count(*) FILTER (WHERE again OR NOT completed) AS failed_runs,
+       failed_runs / count(*) AS failure_rate
+FROM runs LEFT JOIN redone USING (equipment_id, bath_no, run_number) GROUP BY equipment_id, bath_no"""
+
+# Waiting time is counted directly: from each stop at which nothing goes on to the next start.
+WORK_ORDER_LEAD_TIMES_SQL = "WITH" + _SPANS_CTE + """,
+orders AS (
+  SELECT DISTINCT wo, equipment_id, bath_no, run_number, epoch_us(start_time) AS s, epoch_us(stop_time) AS e,
+         start_time, stop_time
+  FROM run_tags JOIN spans USING (equipment_id, bath_no, run_number) WHERE wo IS NOT NULL
+), waits AS (
+  SELECT a.wo, a.e, min(b.s) - a.e AS gap
+  FROM (SELECT DISTINCT wo, e FROM orders) a JOIN orders b ON a.wo = b.wo AND b.s > a.e
+  WHERE NOT EXISTS (SELECT 1 FROM orders c WHERE c.wo = a.wo AND c.s <= a.e AND c.e > a.e)
+  GROUP BY a.wo, a.e
+), waiting AS (SELECT wo, sum(gap)::BIGINT AS gaps FROM waits GROUP BY wo)
+SELECT wo, count(*) AS runs, count(DISTINCT (equipment_id, bath_no)) AS baths, min(start_time) AS first_start,
+       max(stop_time) AS last_stop, max(e) - min(s) AS lead_us, lead_us - coalesce(any_value(gaps), 0) AS busy_us,
+       coalesce(any_value(gaps), 0) AS waiting_us
+FROM orders LEFT JOIN waiting USING (wo) GROUP BY wo"""
+
+PRODUCTIVITY_LOSSES_SQL = """
+WITH lengths AS (SELECT period_id, sum(period_minutes)::BIGINT AS period_minutes FROM reporting_periods GROUP BY period_id),
+used AS (
+  SELECT a.period_id, a.equipment_id, a.bath_no, sum(contributing_minutes)::BIGINT AS busy,
+         coalesce(sum(contributing_minutes) FILTER (WHERE capacity = 0), 0)::BIGINT AS unrated_minutes,
+         sum(contributing_minutes * productivity) AS filled_minutes
+  FROM run_period_allocations a JOIN run_totals USING (equipment_id, bath_no, run_number) GROUP BY ALL
+)
+SELECT period_id, equipment_id, bath_no, period_minutes, period_minutes - busy AS idle_minutes, unrated_minutes,
+       filled_minutes, filled_minutes / nullif(busy - unrated_minutes, 0) AS mean_fill
+FROM used JOIN lengths USING (period_id)"""
+
 # ---------------------------------------------------------------- current state
 
 MERGE_RUN_HEADERS_SQL = """

@@ -45,6 +45,11 @@ BATH_CAPACITY = T.StructType([
     T.StructField("bath_capacity", T.LongType()),
 ])
 
+TAG_DELIVERIES = T.StructType([
+    T.StructField("uid", T.LongType()),
+    T.StructField("extracted_at", T.TimestampNTZType()),
+])
+
 EXTRACT_LINES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -63,4 +68,5 @@ TABLES = {
     "report_timeline": REPORT_TIMELINE,
     "bath_capacity": BATH_CAPACITY,
     "extract_lines": EXTRACT_LINES,
+    "tag_deliveries": TAG_DELIVERIES,
 }

@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ["bench_runs", "run_tags", "report_timeline", "bath_capacity", "extract_lines"]
+TABLES = ["bench_runs", "run_tags", "report_timeline", "bath_capacity", "extract_lines", "tag_deliveries"]
 
 
 def duck(data_dir):
