@@ -120,7 +120,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     """The pairs ``a``, ``b`` whose full sets overlap by ``similarity`` or more."""
     pairs = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_one")), "a")
     pairs = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_other")), "b")
-    return (pairs.select("a", "b", _jaccard("_one", "_other").alias("similarity"))
+    # a deterministic function would run twice, for the filter and for the column
+    return (pairs.select("a", "b", _jaccard.asNondeterministic()("_one", "_other").alias("similarity"))
             .where(F.col("similarity") >= similarity).dropDuplicates(["a", "b"]))
 
 
