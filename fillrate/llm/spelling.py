@@ -161,6 +161,22 @@ def near_words(words: DataFrame) -> DataFrame:
             .select("word", "n_near", F.col("b.best").alias("best"), (-F.col("b.n")).alias("best_n")))
 
 
+def follow_forms(forms: DataFrame) -> DataFrame:
+    """The ``root`` that each ``word`` reaches by following ``form`` to the last one.
+
+    Forms grow in frequency, so they never lead back, and few doublings reach
+    every root.  The vocabulary grows with the texts: both sides of the join are
+    shuffled, as a broadcast would gather one of them in the driver.
+    """
+    roots = stored(forms.select("word", F.col("form").alias("root")))
+    while True:
+        further = roots.select(F.col("word").alias("_via"), F.col("root").alias("_next"))
+        moved = stored(roots.withColumn("_via", F.col("root")).join(further.hint("merge"), "_via", "left"))
+        if moved.where("_next is not null").isEmpty():
+            return roots
+        roots = moved.select("word", F.coalesce("_next", "root").alias("root"))
+
+
 def group_variants(words: DataFrame, ratio: int = RATIO) -> DataFrame:
     """Each word's common ``form`` and the ``root`` that its forms lead to.
 
@@ -171,16 +187,9 @@ def group_variants(words: DataFrame, ratio: int = RATIO) -> DataFrame:
     """
     words = stored(words.select("word", "n"))
     common = F.col("best_n") >= ratio * F.col("n")
-    judged = stored(words.join(near_words(words), "word", "left").select(
+    judged = stored(words.join(near_words(words).hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(common, F.col("best")).alias("form"),
         F.when(common, F.col("best_n")).alias("form_n")))
-    # forms grow at least tenfold in frequency, so few doublings reach every root
-    roots = stored(judged.where("form is not null").select("word", F.col("form").alias("root")))
-    while True:
-        further = roots.select(F.col("word").alias("_via"), F.col("root").alias("_next"))
-        moved = stored(join_lookup(roots.withColumn("_via", F.col("root")), further, "_via"))
-        if moved.where("_next is not null").isEmpty():
-            break
-        roots = moved.select("word", F.coalesce("_next", "root").alias("root"))
-    return judged.join(roots, "word", "left").select(
+    roots = follow_forms(judged.where("form is not null"))
+    return judged.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

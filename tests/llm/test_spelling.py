@@ -38,6 +38,21 @@ def test_matches_comparing_all_pairs(spark, monkeypatch):
     assert spelling.group_variants(table.limit(0)).count() == 0
 
 
+def test_roots_need_no_broadcast(spark, monkeypatch):
+    plans, stored = [], spelling.stored
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(spelling, "stored", recorded)
+    words = spark.createDataFrame([("letters", 1000), ("lettters", 100), ("letttters", 10), ("lettttters", 1)], "word string, n long")
+    found = spelling.group_variants(words)
+    assert {r.word: r.root for r in found.collect()} == dict.fromkeys([r.word for r in words.collect()], "letters")
+    plans = [p for p in plans if "_next" in p] + [found._jdf.queryExecution().executedPlan().toString()]
+    assert len(plans) > 1 and not any("Broadcast" in p for p in plans)
+
+
 def test_word_runs(spark):
     rows = [(1, "Écoliers ÉCOLIERS écoliers short, Straßen2straßen"), (2, None), (3, ""), (3, "longest " * 70_000)]
     runs = spelling.word_runs(spark.createDataFrame(rows, "doc_id long, text string"))
