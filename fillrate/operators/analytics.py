@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fillrate.functions import micros_of, minutes_between, period_id, run_id, stable_sum
 from fillrate.operators.broadcast import bounded_broadcast
-from fillrate.operators.components import connected_components
+from fillrate.operators.components import linked_components
 from fillrate.operators.intervals import overlap_join
 from fillrate.operators.periods import closed_periods, reporting_periods
 from fillrate.operators.runs import run_totals, valid_runs
@@ -380,17 +380,17 @@ def bath_occupancy_minutes(runs: DataFrame, timeline: DataFrame) -> DataFrame:
 def work_order_lineage(tags: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Connected components of runs linked through shared work orders.
 
-    Runs and work orders form a graph with a link from each run to its work
-    orders, never between all runs of a work order.  A component is named after
-    its smallest run id; work orders sort after all run ids.  ``stored`` writes
-    a table and reads it back.
+    Each run of a work order is linked to one of them, never all to each other.
+    Runs go by a number until their components are known, as their keys are
+    several times as long.  A component is named after its smallest run id.
+    ``stored`` writes a table and reads it back.
     """
-    keyed = tags.where(_key_present()).withColumn("run_id", run_id())
-    nodes = stored(keyed.select("run_id", *RUN_KEY).distinct())
-    order = F.concat(F.lit("\U0010ffff"), F.col("wo").cast("string"))
-    links = keyed.select(F.col("run_id").alias("a"), F.coalesce(order, "run_id").alias("b"))
-    parts = (connected_components(links, stored).join(nodes, F.col("node") == F.col("run_id"))
-             .select(*RUN_KEY, "run_id", "component"))
-    parts = stored(parts)
-    sizes = stored(parts.groupBy("component").agg(F.count(F.lit(1)).alias("component_runs")))
-    return parts.join(sizes, "component").select(*RUN_KEY, "run_id", "component", "component_runs")
+    keyed = tags.where(_key_present())
+    numbered = stored(keyed.select(*RUN_KEY).distinct().withColumn("node", F.monotonically_increasing_id()))
+    orders = stored(keyed.where(F.col("wo").isNotNull()).select(*RUN_KEY, "wo").join(numbered, RUN_KEY).select("wo", "node"))
+    first = stored(orders.groupBy("wo").agg(F.min("node").alias("b")))
+    links = orders.join(first, "wo").select(F.col("node").alias("a"), "b")
+    parts = stored(numbered.join(linked_components(links, stored), "node", "left")
+                   .select(*RUN_KEY, F.coalesce("label", "node").alias("label")))
+    named = stored(parts.groupBy("label").agg(F.min(run_id()).alias("component"), F.count(F.lit(1)).alias("component_runs")))
+    return parts.join(named, "label").select(*RUN_KEY, run_id().alias("run_id"), "component", "component_runs")
