@@ -87,19 +87,13 @@ def start_bath_report(run_stream: DataFrame, tag_stream: DataFrame, report: Incr
     """Maintain the bath productivity report as headers and tags arrive.
 
     Both streams are merged into one stream of changes; each micro-batch is
-    applied to the incremental report, which recomputes only the periods and
+    applied to the incremental report, which revises only the periods and
     baths it touches.  Headers and tags may come in any order and any delay.
     """
     changes = (run_stream.withColumn("_kind", F.lit("runs"))
                .unionByName(tag_stream.withColumn("_kind", F.lit("tags")), allowMissingColumns=True))
 
     def handle(df: DataFrame, epoch: int) -> None:
-        df = df.persist()
-        try:
-            report.apply(df.where(F.col("_kind") == "runs").select(*[f.name for f in BENCH_RUNS.fields]),
-                         df.where(F.col("_kind") == "tags").select(*[f.name for f in RUN_TAGS.fields]),
-                         epoch)
-        finally:
-            df.unpersist()
+        report.apply(df.where(F.col("_kind") == "runs"), df.where(F.col("_kind") == "tags"), epoch)
 
     return _start(changes, report.store, "bath_report", handle, available_now)

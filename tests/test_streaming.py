@@ -46,3 +46,24 @@ def test_streaming_tag_ingest_equals_batch_load(spark, sf0001):
     batch = sorted(rows_of_spark(jobs.ingest_tag_extract(spark, sf0001)), key=str)
     assert streamed == batch
     assert sorted(rows_of_spark(stream_jobs.streaming_tag_ingest(spark, sf0001)), key=str) == batch
+
+
+def test_report_stream_keeps_no_batch_in_memory(spark, sf0001, tmp_path):
+    from fillrate.schemas import BENCH_RUNS, RUN_TAGS
+    from fillrate.sources.store import TableStore
+    from fillrate.streaming import streams
+
+    class Recorder:
+        store, cached, rows = TableStore(spark, str(tmp_path)), [], []
+
+        def apply(self, runs, tags, seq):
+            self.cached.append(not spark._jsparkSession.sharedState().cacheManager().isEmpty())
+            self.rows.append((runs.count(), tags.count()))
+
+    spark.catalog.clearCache()
+    runs, tags = (streams.table_stream(spark, f"{sf0001}/{name}.parque[t]", schema)
+                  for name, schema in (("bench_runs", BENCH_RUNS), ("run_tags", RUN_TAGS)))
+    streams.start_bath_report(runs, tags, Recorder(), available_now=True).awaitTermination()
+    assert not any(Recorder.cached)
+    assert [sum(n) for n in zip(*Recorder.rows, strict=True)] == [
+        spark.read.parquet(f"{sf0001}/{name}.parquet").count() for name in ("bench_runs", "run_tags")]
