@@ -23,6 +23,8 @@ from fillrate.operators.runs import run_totals, valid_runs
 from fillrate.schemas import BATH_KEY, RUN_KEY
 
 DAY_MICROS = 86_400_000_000
+# How many runs of a bath, one after the other by start, are searched together for overlaps.
+RANK_BLOCK = 32
 
 
 def _key_present(cols=RUN_KEY) -> F.Column:
@@ -291,56 +293,48 @@ def run_gaps(runs: DataFrame) -> DataFrame:
                     .alias("gap_seconds")))
 
 
-def overlapping_runs(runs: DataFrame) -> DataFrame:
+def overlapping_runs(runs: DataFrame, stored: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Pairs of runs of one bath whose times overlap for a positive time.
 
     Runs of a bath are ranked by (start, run number).  The runs that start
-    while run ``a`` is open are exactly those ranked after ``a`` up to
-    ``k_a``, the number of runs that start before ``a`` stops; so ``a`` is
-    joined only to that rank range and every candidate is a real overlap
-    (except zero-length partners, which are dropped).  Ranks and ``k_a`` are
-    computed per bath-day and stitched with per-day offsets, so no task ever
-    sorts a bath's whole history and no group's pairs are enumerated.
+    while run ``a`` is open are exactly those ranked after ``a`` up to the
+    number of runs that start before ``a`` stops.  Both come from one count of
+    starts over all starts and stops, taken per bath-day and stitched with
+    per-day offsets, so no task ever sorts a bath's whole history.  ``a`` meets
+    its partners in blocks of ranks, so it is shuffled once per block and not
+    once per partner, and is compared with few others.  ``stored`` writes the
+    ranked runs and reads them back, as both sides of the join need them.
     """
-    spans = run_spans(runs).withColumn("_day", F.to_date("start_time"))
-    # Rank within the day of the start, plus the starts of all earlier days.
-    local = spans.withColumn("_local", F.row_number().over(
-        Window.partitionBy(*BATH_KEY, "_day").orderBy("start_time", "run_number")))
-    stop_days = spans.select(*BATH_KEY, F.to_date("stop_time").alias("_day"), F.lit(0).alias("n"))
-    start_days = spans.groupBy(*BATH_KEY, "_day").agg(F.count(F.lit(1)).alias("n"))
-    offsets = (start_days.unionByName(stop_days).groupBy(*BATH_KEY, "_day").agg(F.sum("n").alias("n"))
-               .withColumn("_before", F.coalesce(F.sum("n").over(
-                   Window.partitionBy(*BATH_KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .select(*BATH_KEY, "_day", "_before"))
-    ranked = (local.join(offsets, [*BATH_KEY, "_day"], "inner")
-              .withColumn("_rank", F.col("_before") + F.col("_local"))
-              .select(*BATH_KEY, "run_number", "start_time", "stop_time", "_rank"))
-    # k = runs starting strictly before the stop: sweep starts and stops per
-    # day, a stop sorting before a start at the same instant.
-    starts = ranked.select(*BATH_KEY, F.to_date("start_time").alias("_day"), F.col("start_time").alias("_t"),
-                           F.lit(1).alias("_kind"), "_rank", F.lit(None).cast("int").alias("_run"))
-    stops = ranked.select(*BATH_KEY, F.to_date("stop_time").alias("_day"), F.col("stop_time").alias("_t"),
-                          F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_rank"),
-                          F.col("run_number").alias("_run"))
-    seen = F.max("_rank").over(Window.partitionBy(*BATH_KEY, "_day").orderBy("_t", "_kind")
-                               .rowsBetween(Window.unboundedPreceding, 0))
-    swept = (starts.unionByName(stops).withColumn("_seen", seen).where(F.col("_kind") == 0)
-             .join(offsets, [*BATH_KEY, "_day"], "inner")
-             .select(*BATH_KEY, F.col("_run").alias("run_number"),
-                     F.coalesce("_seen", "_before").alias("_k")))
-    a = ranked.join(swept, [*BATH_KEY, "run_number"], "inner").where(F.col("_k") > F.col("_rank"))
-    partners = a.select(*BATH_KEY, F.col("run_number").alias("_ra"), F.col("stop_time").alias("_ea"),
-                        F.col("start_time").alias("_sa"),
-                        F.explode(F.sequence(F.col("_rank") + 1, F.col("_k"))).alias("_rank"))
-    b = ranked.select(*BATH_KEY, "_rank", F.col("run_number").alias("_rb"),
-                      F.col("start_time").alias("_sb"), F.col("stop_time").alias("_eb"))
-    pairs = partners.join(b, [*BATH_KEY, "_rank"], "inner").where(F.col("_sb") < F.col("_eb"))
-    later_start = F.greatest("_sa", "_sb")
-    earlier_stop = F.least("_ea", "_eb")
-    return pairs.where(later_start < earlier_stop).select(
+    def moment(time: str, starts: int) -> F.Column:
+        return F.struct(micros_of(time).alias("_time"), F.lit(starts).alias("_starts"))
+
+    # A stop sorts before a start at the same instant.
+    moments = (run_spans(runs).select(*RUN_KEY, F.inline(F.array(moment("start_time", 1), moment("stop_time", 0))))
+               .withColumn("_day", F.floor(F.col("_time") / DAY_MICROS)))
+    in_day = Window.partitionBy(*BATH_KEY, "_day").orderBy("_time", "_starts", "run_number")
+    earlier = Window.partitionBy(*BATH_KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (moments.groupBy(*BATH_KEY, "_day").agg(F.sum("_starts").alias("_n"))
+               .select(*BATH_KEY, "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    counted = (moments.withColumn("_seen", F.sum("_starts").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+               .join(offsets, [*BATH_KEY, "_day"]).withColumn("_seen", F.col("_before") + F.col("_seen")))
+    ranked = stored(counted.groupBy(*RUN_KEY).agg(
+        F.min("_time").alias("_start"), F.max("_time").alias("_stop"),
+        F.max(F.when(F.col("_starts") == 1, F.col("_seen"))).alias("_rank"),
+        F.max(F.when(F.col("_starts") == 0, F.col("_seen"))).alias("_last")))
+
+    def block(rank: F.Column) -> F.Column:
+        return F.floor(rank / RANK_BLOCK)
+
+    a = ranked.where("_last > _rank").select(
+        *BATH_KEY, F.col("run_number").alias("_ra"), F.col("_stop").alias("_ea"), F.col("_rank").alias("_first"), "_last",
+        F.explode(F.sequence(block(F.col("_rank") + 1), block(F.col("_last")))).alias("_block"))
+    b = ranked.where("_start < _stop").select(
+        *BATH_KEY, F.col("run_number").alias("_rb"), F.col("_start").alias("_sb"), F.col("_stop").alias("_eb"), "_rank",
+        block(F.col("_rank")).alias("_block"))
+    pairs = a.join(b, [*BATH_KEY, "_block"]).where("_rank > _first AND _rank <= _last")
+    return pairs.select(
         *BATH_KEY, F.least("_ra", "_rb").alias("run_number_a"), F.greatest("_ra", "_rb").alias("run_number_b"),
-        ((micros_of(earlier_stop) - micros_of(later_start)).cast("double") / 1e6).alias("overlap_seconds"))
+        ((F.least("_ea", "_eb") - F.col("_sb")).cast("double") / 1e6).alias("overlap_seconds"))
 
 
 def bath_occupancy_minutes(runs: DataFrame, timeline: DataFrame) -> DataFrame:

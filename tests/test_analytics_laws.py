@@ -179,3 +179,31 @@ def test_overlapping_runs_equal_brute_force(spark):
     got = {(r.bath_no, r.run_number_a, r.run_number_b, round(r.overlap_seconds, 6))
            for r in overlapping_runs(spark.createDataFrame(rows, BENCH_RUNS)).collect()}
     assert got == want and len(want) > 50
+
+
+def test_overlapping_runs_read_the_headers_once(spark, tmp_path):
+    import datetime as dt
+
+    from fillrate.operators.analytics import overlapping_runs
+    from fillrate.schemas import BENCH_RUNS
+
+    def at(hour):
+        return dt.datetime(2025, 1, 1) + dt.timedelta(hours=hour)
+
+    # made up for the test: a run over midnight, a repeated header, missing keys and times, an impossible run
+    rows = [("B", 1, 1, at(20), at(30), "Completed", None), ("B", 1, 2, at(29), at(31), None, None),
+            ("B", 1, 2, at(29), at(31), None, None), ("B", None, 3, at(20), at(30), None, None),
+            ("B", 1, None, at(20), at(30), None, None), ("B", 1, 4, None, at(30), None, None),
+            ("B", 1, 5, at(30), at(20), None, None), ("B", 2, 1, at(20), at(30), None, None)]
+    spark.createDataFrame(rows, BENCH_RUNS).write.parquet(str(tmp_path / "runs"))
+    ranked = []
+
+    def stored(df):
+        found = df.collect()
+        ranked.append(df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0])
+        return spark.createDataFrame(found, df.schema)
+
+    got = overlapping_runs(spark.read.parquet(str(tmp_path / "runs")), stored).collect()
+    assert [tuple(r) for r in got] == [("B", 1, 1, 2, 3600.0)]
+    assert len(ranked) == 1 and ranked[0].count("ReusedExchange") == 1
+    assert overlapping_runs(spark.createDataFrame([], BENCH_RUNS)).collect() == []
