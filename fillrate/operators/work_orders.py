Failure rates (process_failure_rates): follow only work orders with rework, and join them to their runs once

Symptom: The query wrote 551 MB of shuffle for 0.10 GB of headers and tags.
Evidence: The runs of each work order were joined three times, once for each use. Most of these rows can't matter: only a work order with a rework tag can show that a run was redone, here one in six.
Fix: Tags of all other work orders are dropped first. The rest are joined to their runs once and stored. Repeated tags are no longer grouped before that, as this would keep all tags of a very common work order in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1101 -> 460 s, shuffle 5.66 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.23 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 705 -> 440 MB; at 6 GB of input CPU 5194 -> 1687 s, shuffle 35.96 -> 11.67 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 7.32 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1038 -> 438 s, shuffle 5.21 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.15 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 721 -> 440 MB.

@@ -7,6 +7,8 @@ work order with very many runs is spread over tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def _next_moments(moments: DataFrame) -> DataFrame:
             .select("wo", "start_time", F.coalesce("_next", "_after", F.lit(False)).alias("redone")))
 
 
-def process_failure_rates(runs: DataFrame, tags: DataFrame) -> DataFrame:
+def process_failure_rates(runs: DataFrame, tags: DataFrame,
+                          stored: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Per bath: how many runs never completed or had to be redone.
 
     A run is unfinished if no header of it is 'Completed'.  It is redone if, at the
@@ -34,13 +37,19 @@ def process_failure_rates(runs: DataFrame, tags: DataFrame) -> DataFrame:
     that work order as rework.  Several runs that start together can all be redone
     by one later run; a run without a start can't be redone nor redo another.
     Headers and tags count once, however often they are repeated.
+
+    Only work orders with a rework tag can show that a run was redone, so the tags of
+    all others are dropped first.  ``stored`` writes the runs of those left and reads
+    them back, as they are needed several times.
     """
     known = runs.dropna(subset=RUN_KEY).groupBy(*RUN_KEY).agg(
         F.min("start_time").alias("start_time"),
         F.max(F.coalesce(F.col("status") == "Completed", F.lit(False))).alias("_completed"))
-    orders = (tags.dropna(subset=[*RUN_KEY, "wo"]).groupBy(*RUN_KEY, "wo")
-              .agg(F.max(F.coalesce(F.col("wo_releach") == 1, F.lit(False))).alias("rework"))
-              .join(known.where(F.col("start_time").isNotNull()).select(*RUN_KEY, "start_time"), RUN_KEY))
+    loaded = tags.dropna(subset=[*RUN_KEY, "wo"]).select(
+        *RUN_KEY, "wo", F.coalesce(F.col("wo_releach") == 1, F.lit(False)).alias("rework"))
+    # Repeated tags stay in: grouping them here would bring all tags of a work order together.
+    orders = stored(loaded.join(loaded.where("rework").select("wo"), "wo", "left_semi")
+                    .join(known.where(F.col("start_time").isNotNull()).select(*RUN_KEY, "start_time"), RUN_KEY))
     moments = _next_moments(orders.groupBy("wo", "start_time").agg(F.max("rework").alias("rework")))
     redone = (orders.join(moments.where("redone"), ["wo", "start_time"], "left_semi")
               .select(*RUN_KEY).distinct().withColumn("_redone", F.lit(True)))

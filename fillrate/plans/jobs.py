@@ -327,7 +327,7 @@ def work_order_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def process_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return work_orders.process_failure_rates(t.runs, t.tags)
+    return work_orders.process_failure_rates(t.runs, t.tags, job_store(spark, "failures", data_dir).scratch)
 
 
 def work_order_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,20 @@ def test_only_the_next_start_can_redo_a_run(spark):
                      5: (1, 1, 0, 1, 1.0), 6: (1, 0, 0, 0, 0.0)}
 
 
+def test_failure_rates_follow_only_reworked_orders(spark):
+    runs = [(1, 0, 1, "Completed", 7, 0), (2, 5, 6, "Completed", 7, 1), (3, 0, 1, "Completed", 8, 0),
+            (4, 5, 6, "Running", 8, 0), (5, 0, 1, "Completed", None, 1), (6, 5, 6, "Completed", None, 1)]
+    kept = []
+
+    def stored(df):
+        kept.append(df)
+        return df
+
+    found = {r.bath_no: tuple(r)[2:] for r in process_failure_rates(*tables(spark, runs), stored).collect()}
+    assert found == {1: (1, 0, 1, 1, 1.0), 4: (1, 1, 0, 1, 1.0)} | {n: (1, 0, 0, 0, 0.0) for n in (2, 3, 5, 6)}
+    assert [{(r.wo, r.bath_no) for r in df.collect()} for df in kept] == [{(7, 1), (7, 2)}]
+
+
 def test_a_long_run_covers_those_of_later_days(spark):
     runs = [(1, 0, 100, "Completed", 7, 0), (2, 30, 31, "Completed", 7, 0), (1, 60, 110, "Completed", 7, 0),
             (3, 120, 121, "Completed", 7, 0)]
